@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 
 from holdlens.functions import at_time_of_day, safe_ratio, signed_volume
 from holdlens.operators.asof import asof_join
+from holdlens.operators.interval import interval_join
 from holdlens.operators.cumulate import day_segments, interval_minutes, one_minute, expand_minutes, frames, window_pieces
+from holdlens.session import work_dir
 from holdlens.sources import tables
+from holdlens.sources.ingest import quarantine
 
 SESSION_DATE = "2026-03-02"
 OPENING_TIME = "09:30:00"
@@ -405,3 +408,50 @@ def sliding_hourly_market_value_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, size: int = 60, slide: int = 15
 ) -> DataFrame:
     return sliding_market_value(_segments(spark, data_dir, session_date), size, slide)
+
+
+def interval_join_job(
+    spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N, tolerance_seconds: int = 1
+) -> DataFrame:
+    """Top positions paired with the account's market values within the tolerance."""
+    ranked = _ranked(spark, data_dir, session_date)
+    top = minute_top_positions(ranked, n).withColumnRenamed("minute_ts", "top_minute_ts")
+    mv = minute_market_value(ranked).select(
+        "account_id", F.col("minute_ts").alias("mv_minute_ts"), "market_value"
+    )
+    return interval_join(top, mv, ["account_id"], "top_minute_ts", "mv_minute_ts", tolerance_seconds).select(
+        "account_id", "top_minute_ts", "rank", "instrument_id", "snapshot_value", "mv_minute_ts", "market_value"
+    )
+
+
+def intraday_hourly_reports(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N) -> DataFrame:
+    """Hourly weight and market value per account as one DataFrame."""
+    return hourly_reports(_ranked(spark, data_dir, session_date), n)
+
+
+def intraday_hourly_reports_job(
+    spark: SparkSession,
+    data_dir: str,
+    session_date: str = SESSION_DATE,
+    n: int = TOP_N,
+    output: str | None = None,
+) -> DataFrame:
+    """Backfill the intraday job: quarantine bad feed rows, write both reports.
+
+    The two hourly metrics come from one aggregation over shared frames,
+    written once; the weight and market value outputs are then split from
+    the written table. Trades and quotes whose ts does not parse are written
+    to ``<output>/quarantine``. Returns the combined report.
+    """
+    output = output or f"{work_dir(spark)}/reports/intraday"
+    quarantine(tables.trades(spark, data_dir)).write.mode("overwrite").parquet(f"{output}/quarantine/trades")
+    quarantine(tables.quotes(spark, data_dir)).write.mode("overwrite").parquet(f"{output}/quarantine/quotes")
+    intraday_hourly_reports(spark, data_dir, session_date, n).write.mode("overwrite").parquet(f"{output}/hourly_reports")
+    combined = spark.read.parquet(f"{output}/hourly_reports")
+    combined.select("account_id", "hour_end", "hourly_top_n_weight").write.mode("overwrite").parquet(
+        f"{output}/hourly_weight"
+    )
+    combined.select("account_id", "hour_end", "hourly_market_value").write.mode("overwrite").parquet(
+        f"{output}/hourly_market_value"
+    )
+    return combined.select("account_id", "hour_end", "hourly_top_n_weight", "hourly_market_value")
