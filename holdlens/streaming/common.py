@@ -9,6 +9,7 @@ rows across restarts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from holdlens.session import work_dir
 from holdlens.sources import schemas
 
 
+def stream_output(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Default output and checkpoint folder of a stream over ``data_dir``.
+
+    It is stable, so a rerun resumes from its checkpoint, and it differs
+    per input folder, so a stream over other inputs never reuses its state.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/streams/{name}/{digest}"
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """Path a file stream reads for table ``name``: a folder, or a glob on one file."""
     path = os.path.join(data_dir, f"{name}.parquet")

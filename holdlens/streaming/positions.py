@@ -22,9 +22,8 @@ from pyspark.sql import types as T
 
 from holdlens.functions import at_time_of_day, parse_time, signed_volume
 from holdlens.plans.intraday import OPENING_TIME, SESSION_DATE, net_positions, position_movements
-from holdlens.session import work_dir
 from holdlens.sources import tables
-from holdlens.streaming.common import _exists, read_batches, read_stream, run_to_end, write_batch
+from holdlens.streaming.common import _exists, read_batches, read_stream, run_to_end, stream_output, write_batch
 
 NET_POSITION = T.StructType(
     [
@@ -75,7 +74,7 @@ def stream_net_positions_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    output = output or f"{work_dir(spark)}/streams/net_positions"
+    output = output or stream_output(spark, "net_positions", data_dir)
     opening = _opening_movements(read_stream(spark, data_dir, "opening_positions"), session_date)
     trades = _trade_movements(read_stream(spark, data_dir, "trades", max_files_per_trigger))
     running = opening.unionByName(trades).groupBy("account_id", "instrument_id").agg(
@@ -100,7 +99,7 @@ def stream_latest_prices_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    output = output or f"{work_dir(spark)}/streams/latest_prices"
+    output = output or stream_output(spark, "latest_prices", data_dir)
     quotes = read_stream(spark, data_dir, "quotes", max_files_per_trigger)
     valid = quotes.withColumn("ts", parse_time("ts")).where(
         F.col("ts").isNotNull() & F.col("instrument_id").isNotNull()
@@ -183,7 +182,7 @@ def current_positions_upsert_job(
     micro-batch N reads the newest version below N and writes version N;
     a replay of N overwrites version N from the same base.
     """
-    table = output or f"{work_dir(spark)}/tables/current_positions"
+    table = output or stream_output(spark, "current_positions", data_dir)
     if -1 not in _versions(spark, table):
         opening = position_movements(tables.opening_positions(spark, data_dir), tables.trades(spark, data_dir).limit(0), session_date)
         net_positions(opening).write.mode("overwrite").parquet(f"{table}/v=-1")

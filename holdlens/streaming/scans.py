@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdlens.session import work_dir
 from holdlens.sources import schemas
 from holdlens.sources.ingest import quarantine, typed_quotes, typed_trades
-from holdlens.streaming.common import read_batches, read_stream, run_to_end, write_batch
+from holdlens.streaming.common import read_batches, stream_output, read_stream, run_to_end, write_batch
 
 
 def _scan(spark, data_dir, name, typed, typed_schema, output, max_files_per_trigger):
-    output = output or f"{work_dir(spark)}/streams/{name}_scan"
+    output = output or stream_output(spark, f"{name}_scan", data_dir)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
