@@ -455,3 +455,72 @@ def intraday_hourly_reports_job(
         f"{output}/hourly_market_value"
     )
     return combined.select("account_id", "hour_end", "hourly_top_n_weight", "hourly_market_value")
+
+
+# ------------------------------------------------------------ repricing at quotes
+
+
+def quote_revalued_segments(history: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Snapshot segments valued at volume times the latest quote before each minute.
+
+    The rows are those of the minute snapshots; the volume is the latest
+    change before T and the price the newest quote with ts < T (ties to the
+    higher seq). Volume segments are cut at hours; each piece takes the
+    as-of price at its first minute, and the instrument's quoted minutes
+    inside the piece (an equi-join on instrument and hour, at most 60 per
+    piece) start new sub-pieces with the new price.
+    """
+    volumes = day_segments(history, ["account_id", "instrument_id"], "change_ts", "volume", carry_non_null=False)
+    pieces = window_pieces(volumes, "first_minute", "last_minute", 60).select(
+        "account_id", "instrument_id", "window_end", "first_minute", "last_minute", F.col("value").alias("volume")
+    )
+    valid = tables.valid_quotes(quotes).select("instrument_id", "ts", "seq", "last_price")
+    start = asof_join(
+        pieces, valid, by=["instrument_id"], left_time="first_minute", right_time="ts",
+        right_cols=["last_price"], right_order=["seq"], strict=True,
+    ).select(
+        "account_id", "instrument_id", "window_end", "first_minute", "last_minute", "volume",
+        F.col("first_minute").alias("t"), F.col("asof.last_price").alias("price"),
+    )
+    by_minute = valid.groupBy("instrument_id", F.date_trunc("minute", "ts").alias("m")).agg(
+        F.max(F.struct("ts", "seq", "last_price")).alias("q")
+    )
+    effective = by_minute.select(
+        "instrument_id",
+        (F.col("m") + one_minute()).alias("t"),
+        F.col("q.last_price").alias("price"),
+    )
+    hour = F.date_trunc("hour", F.col("t")) + F.expr("INTERVAL 1 HOUR")
+    effective = effective.withColumn("window_end", hour)
+    inner = (
+        pieces.join(effective, on=["instrument_id", "window_end"], how="inner")
+        .where((F.col("t") > F.col("first_minute")) & (F.col("t") <= F.col("last_minute")))
+        .select("account_id", "instrument_id", "window_end", "first_minute", "last_minute", "volume", "t", "price")
+    )
+    piece = Window.partitionBy("account_id", "instrument_id", "first_minute").orderBy("t")
+    points = start.unionByName(inner)
+    return points.select(
+        "account_id",
+        "instrument_id",
+        F.col("t").alias("first_minute"),
+        F.coalesce(F.lead("t").over(piece) - one_minute(), F.col("last_minute")).alias("last_minute"),
+        (F.col("volume") * F.col("price")).alias("value"),
+    )
+
+
+def quote_revalued_market_value_job(
+    spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE
+) -> DataFrame:
+    history = position_history(position_movements_job(spark, data_dir, session_date))
+    segs = quote_revalued_segments(history, tables.quotes(spark, data_dir))
+    return minute_market_value(ranked_frames(report_frames(segs))).select("account_id", "minute_ts", "market_value")
+
+
+def hourly_quote_revalued_market_value_job(
+    spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE
+) -> DataFrame:
+    history = position_history(position_movements_job(spark, data_dir, session_date))
+    ranked = ranked_frames(report_frames(quote_revalued_segments(history, tables.quotes(spark, data_dir))))
+    return ranked.where(F.col("rank") == 1).groupBy("account_id", "window_end").agg(
+        F.sum(F.col("market_value") * F.col("frame_minutes")).alias("hourly_market_value")
+    ).withColumnRenamed("window_end", "hour_end")

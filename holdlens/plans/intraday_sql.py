@@ -209,3 +209,36 @@ FROM mmv m,
               FROM range(1, 5) AS r(k)) e
 GROUP BY m.account_id, e.window_end
 """
+
+# Every snapshot minute repriced: volume of the latest change before T,
+# price of the newest quote before T (any day).
+_REVALUED = _SNAPSHOTS + """,
+qs AS (
+    SELECT instrument_id, ts, last_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY instrument_id, ts ORDER BY seq DESC) AS rn FROM qv
+    ) WHERE rn = 1
+),
+gv AS (
+    SELECT g.account_id, g.instrument_id, g.snapshot_time, h.volume
+    FROM grid g ASOF LEFT JOIN hist h
+      ON g.account_id = h.account_id AND g.instrument_id = h.instrument_id
+     AND g.snapshot_time > h.change_ts
+),
+gp AS (
+    SELECT v.account_id, v.snapshot_time, v.volume * q.last_price AS value
+    FROM gv v ASOF LEFT JOIN qs q
+      ON v.instrument_id = q.instrument_id AND v.snapshot_time > q.ts
+),
+rmv AS (
+    SELECT account_id, snapshot_time + INTERVAL 1 MINUTE AS minute_ts, sum(value) AS market_value
+    FROM gp GROUP BY ALL
+)
+"""
+
+QUOTE_REVALUED_MARKET_VALUE_SQL = _REVALUED + "SELECT account_id, minute_ts, market_value FROM rmv"
+
+HOURLY_QUOTE_REVALUED_MARKET_VALUE_SQL = _REVALUED + """
+SELECT account_id, date_trunc('hour', minute_ts) + INTERVAL 1 HOUR AS hour_end,
+       sum(market_value) AS hourly_market_value
+FROM rmv GROUP BY ALL
+"""

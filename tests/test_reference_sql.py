@@ -45,6 +45,14 @@ CASES = {
         intraday.sliding_hourly_market_value_job,
         intraday_sql.SLIDING_HOURLY_MARKET_VALUE_SQL,
     ),
+    "quote_revalued_market_value": (
+        intraday.quote_revalued_market_value_job,
+        intraday_sql.QUOTE_REVALUED_MARKET_VALUE_SQL,
+    ),
+    "hourly_quote_revalued_market_value": (
+        intraday.hourly_quote_revalued_market_value_job,
+        intraday_sql.HOURLY_QUOTE_REVALUED_MARKET_VALUE_SQL,
+    ),
     "holdings_roll_forward": (reconcile.holdings_roll_forward_job, reconcile_sql.HOLDINGS_ROLL_FORWARD_SQL),
     "position_reconciliation": (reconcile.position_reconciliation_job, reconcile_sql.POSITION_RECONCILIATION_SQL),
     "daily_intraday_crosscheck": (reconcile.daily_intraday_crosscheck_job, reconcile_sql.DAILY_INTRADAY_CROSSCHECK_SQL),
