@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily queries.
+"""Plain SQL (DuckDB dialect) stating the results of the daily queries.
 
 Each constant states what one query returns, over views named after the
 input tables (holdings, quotes). They rank with window functions where the

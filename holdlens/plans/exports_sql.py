@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV export of the hourly report."""
+"""Plain SQL (DuckDB dialect) stating the results of the CSV export of the hourly report."""
 
 from holdlens.plans.intraday_sql import INTRADAY_HOURLY_REPORTS_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the intraday queries.
+"""Plain SQL (DuckDB dialect) stating the results of the intraday queries.
 
 Over views named opening_positions, trades and quotes. Unlike the Spark
 jobs, which keep snapshots as segments and frames, these build the full

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed quality report."""
+"""Plain SQL (DuckDB dialect) stating the results of the feed quality report."""
 
 _VALID_TS = r"""(regexp_full_match(ts, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
        AND try_strptime(ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"""

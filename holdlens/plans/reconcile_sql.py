@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for roll-forward, reconciliation and the
+"""Plain SQL (DuckDB dialect) stating the results of roll-forward, reconciliation and the
 daily/intraday cross-check. Session date 2026-03-02."""
 
 from holdlens.plans.daily_sql import DAILY_CONCENTRATION_SQL

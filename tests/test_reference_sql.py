@@ -1,4 +1,4 @@
-"""Every job against its reference SQL (a different computation in DuckDB),
+"""Every job against its SQL statement (a different computation in DuckDB),
 on the small tables and on the copy with nulls, repeats and odd rows."""
 
 import os

@@ -16,6 +16,14 @@ from tests.conftest import data_root
 from tests.samples import write_split
 
 
+def _copy_table(src: str, dst: str, name: str) -> None:
+    source, target = os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet")
+    if os.path.isdir(source):
+        shutil.copytree(source, target)
+    else:
+        shutil.copy(source, target)
+
+
 def _same(a, b):
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -27,9 +35,7 @@ def split_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("split"))
     for name in ("trades", "quotes"):
         write_split(spark, src, folder, name, 4)
-    shutil.copytree(os.path.join(src, "opening_positions.parquet"), os.path.join(folder, "opening_positions.parquet")) \
-        if os.path.isdir(os.path.join(src, "opening_positions.parquet")) else \
-        shutil.copy(os.path.join(src, "opening_positions.parquet"), os.path.join(folder, "opening_positions.parquet"))
+    _copy_table(src, folder, "opening_positions")
     return folder
 
 
@@ -72,9 +78,7 @@ def test_stream_single_batch_equals_batch(spark, tmp_path):
 def test_restart_has_no_lost_or_repeated_rows(spark, split_dir, tmp_path):
     partial = str(tmp_path / "input")
     os.makedirs(partial)
-    shutil.copy(os.path.join(split_dir, "opening_positions.parquet"), os.path.join(partial, "opening_positions.parquet")) \
-        if os.path.isfile(os.path.join(split_dir, "opening_positions.parquet")) else \
-        shutil.copytree(os.path.join(split_dir, "opening_positions.parquet"), os.path.join(partial, "opening_positions.parquet"))
+    _copy_table(split_dir, partial, "opening_positions")
     for name in ("trades", "quotes"):
         os.makedirs(os.path.join(partial, f"{name}.parquet"))
     files = {n: sorted(os.listdir(os.path.join(split_dir, f"{n}.parquet"))) for n in ("trades", "quotes")}
