@@ -24,11 +24,11 @@ from holdlens.llm.words import Words, chunks, mixed
 SAMPLE_ROWS = 30_000
 MOST_TERMS = 4096
 PREFIXES = (4, 5, 6)
-LEAST_GAIN = 20.0
+LEAST_GAIN = 12.0
 LEAST_LIFT = 5.0
 NEIGHBOURS = 16
 BLOCK = 64
-PRIOR_VOTES = 1.0
+PRIOR_VOTES = 0.5
 EVIDENCE = "array<struct<id: long, cosine: double, toxic: int>>"
 
 
