@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdlens.llm.components import connected_components
-from holdlens.llm.tables import Scratch
+from holdlens.llm.tables import Scratch, probably_in
 from holdlens.llm.words import Words, chunks, mixed
 
 KEYS = 16
@@ -101,7 +101,8 @@ def near_duplicate_texts(
     kinds = scratch.saved(sketched.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("kind")), "kinds")
     pairs = scratch.saved(candidate_pairs(sketched, kinds, scratch), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = scratch.saved(docs.join(ends, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    likely = docs.where(probably_in(ends, F.col("id")))
+    texts = scratch.saved(likely.join(ends, "id", "left_semi").dropDuplicates(["id"]), "texts")
     a, b = (texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     links = pairs.join(b, "b").join(a, "a").mapInPandas(
         lambda rows: confirmed(rows, shingle_words, percent), "a long, b long"
