@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdlens.functions import safe_ratio
 from holdlens.operators.topn import top_n
-from holdlens.session import work_dir
+from holdlens.session import input_dir
 from holdlens.sources import schemas, tables
 from holdlens.sources.writers import write_partitioned
 
@@ -209,7 +209,7 @@ def daily_concentration_job(
 
     Returns the written report.
     """
-    output = output or f"{work_dir(spark)}/reports/daily_concentration"
+    output = output or input_dir(spark, "reports/daily_concentration", data_dir)
     write_partitioned(daily_report(spark, data_dir, n), output, ["dt"], mode="overwrite_all")
     return read_report(spark, output)
 
@@ -227,7 +227,7 @@ def daily_concentration_day_job(
     partitioned inputs, a pushed-down filter on flat ones). Rerunning is
     idempotent; other days of the report table are untouched.
     """
-    output = output or f"{work_dir(spark)}/reports/daily_concentration"
+    output = output or input_dir(spark, "reports/daily_concentration", data_dir)
     report = daily_report(spark, data_dir, n, day=day)
     write_partitioned(report, output, ["dt"], mode="replace_partitions")
     return read_report(spark, output).where(F.col("dt") == day)

@@ -28,7 +28,7 @@ from holdlens.functions import at_time_of_day, safe_ratio, signed_volume
 from holdlens.operators.asof import asof_join
 from holdlens.operators.interval import interval_join
 from holdlens.operators.cumulate import day_segments, interval_minutes, one_minute, expand_minutes, frames, window_pieces
-from holdlens.session import work_dir
+from holdlens.session import input_dir
 from holdlens.sources import tables
 from holdlens.sources.ingest import quarantine
 
@@ -90,9 +90,12 @@ def position_history(movements: DataFrame) -> DataFrame:
     Opening rows come first, so a trade timed before a position's opening
     row changes it at the opening time; otherwise a movement changes the
     position at its own time. Movements sharing a change time collapse into
-    one revision. One shuffle by position serves the window, the aggregate
-    and the running sum; the aggregate is partial before it.
+    one revision. Movements are summed per position and time before any
+    window sees them, partially before the shuffle.
     """
+    movements = movements.groupBy("account_id", "instrument_id", "source", "ts").agg(
+        F.sum("signed_volume").alias("signed_volume")
+    )
     pos = Window.partitionBy("account_id", "instrument_id")
     opened_at = F.max(F.when(F.col("source") == "opening", F.col("ts"))).over(pos)
     changes = movements.withColumn("change_ts", F.greatest(F.col("ts"), opened_at))
@@ -224,9 +227,15 @@ def frame_concentration(ranked: DataFrame, n: int = TOP_N) -> DataFrame:
 # ------------------------------------------------------------ minute results
 
 
-def minute_market_value(ranked: DataFrame) -> DataFrame:
-    per_frame = ranked.where(F.col("rank") == 1)
-    return _frame_minutes(per_frame).select(
+def frame_market_value(frame_rows: DataFrame) -> DataFrame:
+    """Market value and priced positions of each frame, as a partial aggregate."""
+    return frame_rows.groupBy("account_id", "window_end", "frame_start", "frame_minutes").agg(
+        F.sum("value").alias("market_value"), F.count("value").alias("priced_positions")
+    )
+
+
+def minute_market_value(frame_rows: DataFrame) -> DataFrame:
+    return _frame_minutes(frame_market_value(frame_rows)).select(
         "account_id", "minute_ts", "market_value", F.col("priced_positions").cast("long")
     )
 
@@ -277,9 +286,33 @@ def hourly_concentration(ranked: DataFrame, n: int = TOP_N) -> DataFrame:
     ).withColumnRenamed("window_end", "hour_end")
 
 
-def hourly_average_market_value(ranked: DataFrame) -> DataFrame:
-    per_frame = ranked.where(F.col("rank") == 1)
-    return per_frame.groupBy("account_id", "window_end").agg(
+def window_market_value(
+    segments: DataFrame, shift_minutes: int = LABEL_SHIFT, window_minutes: int = REPORT_MINUTES
+) -> DataFrame:
+    """Sum of per-minute market values per account and window.
+
+    The sum over minutes and positions is that of value times minutes over the
+    segments cut at window borders: one partial aggregate, without frames, so
+    an account's whole window never meets in one task.
+    """
+    shift = interval_minutes(shift_minutes)
+    moved = segments.select(
+        "account_id", "value", (F.col("first_minute") + shift).alias("first"), (F.col("last_minute") + shift).alias("last")
+    )
+    minutes = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(60_000_000) + 1
+    return window_pieces(moved, "first", "last", window_minutes).groupBy("account_id", "window_end").agg(
+        F.sum(F.col("value") * minutes).alias("market_value")
+    )
+
+
+def hourly_market_value(segments: DataFrame) -> DataFrame:
+    return window_market_value(segments).select(
+        "account_id", F.col("window_end").alias("hour_end"), F.col("market_value").alias("hourly_market_value")
+    )
+
+
+def hourly_average_market_value(frame_rows: DataFrame) -> DataFrame:
+    return frame_market_value(frame_rows).groupBy("account_id", "window_end").agg(
         _weighted_avg("market_value").alias("avg_market_value")
     ).withColumnRenamed("window_end", "hour_end")
 
@@ -289,16 +322,12 @@ def sliding_market_value(
 ) -> DataFrame:
     """Sum of per-minute market values over sliding windows.
 
-    Minutes are summed per slide-sized tumbling window first (frames with
-    their lengths), then each slide window adds to the ``size / slide``
+    Minutes are summed per slide-sized tumbling window first, then each slide window adds to the ``size / slide``
     sliding windows that contain it.
     """
     if size_minutes % slide_minutes:
         raise ValueError("the window size must be a multiple of the slide")
-    ranked = ranked_frames(report_frames(segments, LABEL_SHIFT, slide_minutes))
-    per_slide = ranked.where(F.col("rank") == 1).groupBy("account_id", "window_end").agg(
-        F.sum(F.col("market_value") * F.col("frame_minutes")).alias("slide_value")
-    )
+    per_slide = window_market_value(segments, LABEL_SHIFT, slide_minutes).withColumnRenamed("market_value", "slide_value")
     k = size_minutes // slide_minutes
     ends = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
@@ -352,7 +381,7 @@ def minute_snapshots_job(spark: SparkSession, data_dir: str, session_date: str =
 
 
 def minute_market_value_job(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:
-    return minute_market_value(_ranked(spark, data_dir, session_date))
+    return minute_market_value(report_frames(_segments(spark, data_dir, session_date)))
 
 
 def minute_top_positions_job(
@@ -380,10 +409,7 @@ def hourly_weight_job(spark: SparkSession, data_dir: str, session_date: str = SE
 
 
 def hourly_market_value_job(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:
-    ranked = _ranked(spark, data_dir, session_date)
-    return ranked.where(F.col("rank") == 1).groupBy("account_id", "window_end").agg(
-        F.sum(F.col("market_value") * F.col("frame_minutes")).alias("hourly_market_value")
-    ).withColumnRenamed("window_end", "hour_end")
+    return hourly_market_value(_segments(spark, data_dir, session_date))
 
 
 def hourly_reports_aligned_job(
@@ -401,7 +427,7 @@ def hourly_concentration_job(
 def hourly_average_market_value_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE
 ) -> DataFrame:
-    return hourly_average_market_value(_ranked(spark, data_dir, session_date))
+    return hourly_average_market_value(report_frames(_segments(spark, data_dir, session_date)))
 
 
 def sliding_hourly_market_value_job(
@@ -443,7 +469,7 @@ def intraday_hourly_reports_job(
     the written table. Trades and quotes whose ts does not parse are written
     to ``<output>/quarantine``. Returns the combined report.
     """
-    output = output or f"{work_dir(spark)}/reports/intraday"
+    output = output or input_dir(spark, "reports/intraday", data_dir)
     quarantine(tables.trades(spark, data_dir)).write.mode("overwrite").parquet(f"{output}/quarantine/trades")
     quarantine(tables.quotes(spark, data_dir)).write.mode("overwrite").parquet(f"{output}/quarantine/quotes")
     intraday_hourly_reports(spark, data_dir, session_date, n).write.mode("overwrite").parquet(f"{output}/hourly_reports")
@@ -513,14 +539,11 @@ def quote_revalued_market_value_job(
 ) -> DataFrame:
     history = position_history(position_movements_job(spark, data_dir, session_date))
     segs = quote_revalued_segments(history, tables.quotes(spark, data_dir))
-    return minute_market_value(ranked_frames(report_frames(segs))).select("account_id", "minute_ts", "market_value")
+    return minute_market_value(report_frames(segs)).select("account_id", "minute_ts", "market_value")
 
 
 def hourly_quote_revalued_market_value_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE
 ) -> DataFrame:
     history = position_history(position_movements_job(spark, data_dir, session_date))
-    ranked = ranked_frames(report_frames(quote_revalued_segments(history, tables.quotes(spark, data_dir))))
-    return ranked.where(F.col("rank") == 1).groupBy("account_id", "window_end").agg(
-        F.sum(F.col("market_value") * F.col("frame_minutes")).alias("hourly_market_value")
-    ).withColumnRenamed("window_end", "hour_end")
+    return hourly_market_value(quote_revalued_segments(history, tables.quotes(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlens.functions import parse_time
@@ -28,13 +28,16 @@ def feed_quality(df: DataFrame, source: str, key_cols: list[str], value_col: str
         F.col(value_col).isNull().alias("null_value"),
     )
 
+    def total(count) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")  # an empty feed counts 0
+
     def count_if(flag: str):
-        return F.sum(F.when(F.col(flag), F.col("copies")).otherwise(0)).cast("long")
+        return total(F.when(F.col(flag), F.col("copies")).otherwise(0))
 
     return per_row.agg(
-        F.sum("copies").cast("long").alias("total_rows"),
+        total(F.col("copies")).alias("total_rows"),
         count_if("bad_ts").alias("invalid_ts_rows"),
-        F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows"),
+        total(F.col("copies") - 1).alias("repeated_rows"),
         count_if("null_key").alias("null_key_rows"),
         count_if("null_value").alias("null_value_rows"),
     ).select(F.lit(source).alias("source"), "*")

@@ -99,10 +99,11 @@ def day_end_market_value(ranked_frames: DataFrame) -> DataFrame:
 
     That snapshot is labelled ``dt + 1 day 00:01``. A frame holds at most one
     such label, so the value is read off the frames without expanding them
-    to minutes.
+    to minutes. The first label of a day is 00:02, so two minutes before a
+    frame's first label lies in the day the frame belongs to.
     """
     per_frame = ranked_frames.where(F.col("rank") == 1)
-    label = F.date_trunc("day", F.col("frame_start") - F.expr("INTERVAL 1 MINUTE")) + F.expr(
+    label = F.date_trunc("day", F.col("frame_start") - F.expr("INTERVAL 2 MINUTES")) + F.expr(
         "INTERVAL 1 DAY 1 MINUTE"
     )
     last = F.col("frame_start") + F.make_dt_interval(mins=F.col("frame_minutes") - 1)

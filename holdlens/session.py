@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,6 +54,17 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def input_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Default folder of a job's output: its own for each input folder.
+
+    It is stable, so a rerun over the same input replaces or resumes its own
+    output, and results over other inputs are never touched. A path with a
+    scheme counts as it is written, a local one by its absolute form.
+    """
+    source = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    return f"{work_dir(spark)}/{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the work folder for one run of a job."""
     return os.path.join(work_dir(spark), name, uuid.uuid4().hex)

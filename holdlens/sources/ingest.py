@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdlens.functions import invalid_time_reason
-from holdlens.session import work_dir
+from holdlens.session import input_dir
 from holdlens.sources import schemas, tables
 from holdlens.sources.writers import write_partitioned
 
@@ -35,7 +35,7 @@ def typed_quotes(raw: DataFrame) -> DataFrame:
 
 def trades_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land trades: typed rows partitioned by trade_date, bad times quarantined."""
-    output = output or f"{work_dir(spark)}/landing/trades"
+    output = output or input_dir(spark, "landing/trades", data_dir)
     raw = tables.trades(spark, data_dir)
     write_partitioned(typed_trades(raw), f"{output}/typed", ["trade_date"], mode="overwrite_all")
     quarantine(raw).write.mode("overwrite").parquet(f"{output}/quarantine")
@@ -46,7 +46,7 @@ def trades_ingest_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 def quotes_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land quotes: typed rows partitioned by their day folder, bad times quarantined."""
-    output = output or f"{work_dir(spark)}/landing/quotes"
+    output = output or input_dir(spark, "landing/quotes", data_dir)
     raw = tables.quotes(spark, data_dir)
     write_partitioned(typed_quotes(raw), f"{output}/typed", ["dt"], mode="overwrite_all")
     quarantine(raw).write.mode("overwrite").parquet(f"{output}/quarantine")
@@ -65,7 +65,7 @@ def holdings_ingest_job(spark: SparkSession, data_dir: str, output: str | None =
 
     Rows pass unchanged (no validation); rerunning gives the same table.
     """
-    output = output or f"{work_dir(spark)}/landing/holdings"
+    output = output or input_dir(spark, "landing/holdings", data_dir)
     land_holdings(tables.holdings(spark, data_dir), output)
     return spark.read.schema(schemas.HOLDINGS).parquet(output).select(
         *[f.name for f in schemas.HOLDINGS.fields]

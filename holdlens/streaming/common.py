@@ -9,7 +9,6 @@ rows across restarts.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from holdlens.session import work_dir
+from holdlens.session import input_dir
 from holdlens.sources import schemas
 
 
@@ -27,15 +26,14 @@ def stream_output(spark: SparkSession, name: str, data_dir: str) -> str:
     It is stable, so a rerun resumes from its checkpoint, and it differs
     per input folder, so a stream over other inputs never reuses its state.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{name}/{digest}"
+    return input_dir(spark, f"streams/{name}", data_dir)
 
 
 def stream_path(data_dir: str, name: str) -> str:
-    """Path a file stream reads for table ``name``: a folder, or a glob on one file."""
+    """Path a file stream reads for table ``name``: a folder, or a glob that one file alone matches."""
     path = os.path.join(data_dir, f"{name}.parquet")
     if "://" not in path and os.path.isfile(path):
-        return path + "*"
+        return path[:-1] + "[t]"
     return path
 
 

@@ -1,6 +1,6 @@
 """Small hand-made input tables, written as Parquet with the raw schemas.
 
-All accounts, instruments, orders and prices here are made up for the tests.
+They are small worked examples of the reports, not real accounts or trades.
 """
 
 from __future__ import annotations
