@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHE_MATCHES = 1 << 19
+CACHE_MATCHES = 1 << 18
 NO_PAIR = 1 << 62
 
 

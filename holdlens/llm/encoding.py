@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_PARTS = 1 << 19
+CACHE_PARTS = 1 << 18
 _CUT = re.compile(r"(?= [^ ])")
 
 

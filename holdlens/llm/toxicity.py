@@ -161,14 +161,15 @@ def train(
 
     def tallied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for label, rows in batch.groupby("label"):
-                texts, held = rows["text"].tolist(), []
-                for a, b in chunks(texts):
-                    words = Words(texts[a:b])
-                    kinds = term_hashes(words)
-                    held += [np.unique(np.concatenate([k[i:j] for k in kinds])) for i, j in zip(words.first[:-1], words.first[1:])]
-                terms, n = np.unique(np.concatenate(held), return_counts=True)
-                yield pd.DataFrame({"term": terms.view(np.int64), "toxic": n * int(label), "clean": n * (1 - int(label))})
+            texts, labels = batch["text"].tolist(), batch["label"].to_numpy()
+            for a, b in chunks(texts):
+                words = Words(texts[a:b])
+                kinds, bounds = term_hashes(words), list(zip(words.first[:-1], words.first[1:]))
+                for label in np.unique(labels[a:b]).tolist():
+                    rows = np.flatnonzero(labels[a:b] == label)
+                    held = [np.unique(np.concatenate([k[slice(*bounds[r])] for k in kinds])) for r in rows]
+                    terms, n = np.unique(np.concatenate(held), return_counts=True)
+                    yield pd.DataFrame({"term": terms.view(np.int64), "toxic": n * label, "clean": n * (1 - label)})
 
     size = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 SHINGLE_STEP = np.uint64(0xD6E8FEB86659FD93)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
