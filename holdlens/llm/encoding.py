@@ -10,8 +10,8 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHE_PARTS = 1 << 18
@@ -37,29 +37,38 @@ def parts_of(text: str) -> list[str]:
 
 
 class TextEncoder:
-    """Encodes texts; the names of special tokens in a text are ordinary text."""
+    """Encodes texts; the names of special tokens in a text are ordinary text.
+
+    The ids of parts are kept in two generations. When the recent one is full
+    it becomes the older one, so frequent parts are never encoded again.
+    """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for null."""
         parts = parts_of(text) if text else []
-        known = self.known
-        try:
-            return b"".join([known[part] for part in parts])
-        except KeyError:
-            if len(known) > CACHE_PARTS:
-                known.clear()
-            new = [part for part in set(parts) if part not in known]
-            for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[part] = np.array(found.ids, "<u4").tobytes()
-            return b"".join([known[part] for part in parts])
+        if len(self.recent) > CACHE_PARTS:
+            self.older, self.recent = self.recent, {}
+        recent, older = self.recent, self.older
+        missing = [part for part in set(parts) if part not in recent]
+        new = [part for part in missing if part not in older]
+        recent.update((part, older[part]) for part in missing if part in older)
+        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            ids = found.ids
+            recent[part] = pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(recent.__getitem__, parts))
 
 
 @lru_cache(maxsize=2)
 def text_encoder(content: str) -> TextEncoder:
-    """One encoder per worker process and file, kept between tasks."""
+    """One encoder per worker process and file, kept between tasks.
+
+    Spark runs a task on every core, so the tokenizer starts no threads.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(content)
