@@ -16,9 +16,11 @@ into one query; opening positions are a static table. Each micro-batch:
 
 Outputs are written per micro-batch with a partition overwrite and offsets
 are in the checkpoint, so a stop and restart gives no lost and no repeated
-rows. When the input is exhausted, the remaining windows are closed: the
-rows not yet final are written as the closing part, keyed by the last
-micro-batch, and readers take only the closing part of the newest batch.
+rows. Nothing is written before the first valid event time. When the caller
+says that the input has ended, the remaining windows are closed: the rows not
+yet final are written as the closing part, keyed by the last micro-batch, and
+readers take only the closing part of the newest batch. A run whose input goes
+on later leaves them open, so a row that it wrote is never revised.
 
 Read as a single micro-batch, nothing is late and the result equals the
 batch job. Landed rows are re-read in full each micro-batch; that keeps the
@@ -137,8 +139,9 @@ def run_intraday_stream(
     n: int = I.TOP_N,
     delay_seconds: int = WATERMARK_DELAY_SECONDS,
     max_files_per_trigger: int | None = None,
+    input_ended: bool = True,
 ) -> None:
-    """Run the stream over the available input, then close the open windows."""
+    """Run the stream over the available input; close the open windows if it has ended."""
     def landed_before(batch_id: int) -> DataFrame:
         return read_batches(spark, f"{output}/landed", LANDED).where(F.col("batch_id") < batch_id)
 
@@ -173,7 +176,8 @@ def run_intraday_stream(
         write_batch(kept, f"{output}/landed", batch_id)
         batch.unpersist()
         after = watermark_of(landed_before(batch_id + 1))
-        emit(batch_id, before, after, "final")
+        if after is not None:
+            emit(batch_id, before, after, "final")
 
     query = (
         _feeds(spark, data_dir, max_files_per_trigger)
@@ -184,6 +188,8 @@ def run_intraday_stream(
         .start()
     )
     run_to_end(query)
+    if not input_ended:
+        return
 
     landed = read_batches(spark, f"{output}/landed", LANDED)
     last_row = landed.agg(F.max("batch_id").alias("b")).first()
@@ -214,52 +220,52 @@ def late_rows(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/late", LANDED)
 
 
-def _run(spark, data_dir, name, results, output, session_date, max_files_per_trigger):
+def _run(spark, data_dir, name, results, output, session_date, max_files_per_trigger, input_ended):
     output = output or stream_output(spark, name, data_dir)
     run_intraday_stream(
-        spark, data_dir, results, output, session_date, max_files_per_trigger=max_files_per_trigger
+        spark, data_dir, results, output, session_date, max_files_per_trigger=max_files_per_trigger, input_ended=input_ended
     )
     return output
 
 
-def stream_asof_valuation_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None):
-    out = _run(spark, data_dir, "asof_valuation", ["asof_valuation"], output, session_date, max_files_per_trigger)
+def stream_asof_valuation_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
+    out = _run(spark, data_dir, "asof_valuation", ["asof_valuation"], output, session_date, max_files_per_trigger, input_ended)
     return read_result(spark, data_dir, out, "asof_valuation")
 
 
-def stream_minute_snapshots_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None):
-    out = _run(spark, data_dir, "minute_snapshots", ["minute_snapshots"], output, session_date, max_files_per_trigger)
+def stream_minute_snapshots_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
+    out = _run(spark, data_dir, "minute_snapshots", ["minute_snapshots"], output, session_date, max_files_per_trigger, input_ended)
     return read_result(spark, data_dir, out, "minute_snapshots")
 
 
 def stream_minute_market_value_job(
-    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None
+    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True
 ):
     out = _run(
-        spark, data_dir, "minute_market_value", ["minute_market_value"], output, session_date, max_files_per_trigger
+        spark, data_dir, "minute_market_value", ["minute_market_value"], output, session_date, max_files_per_trigger, input_ended
     )
     return read_result(spark, data_dir, out, "minute_market_value")
 
 
 def stream_minute_top_positions_job(
-    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None
+    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True
 ):
     out = _run(
-        spark, data_dir, "minute_top_positions", ["minute_top_positions"], output, session_date, max_files_per_trigger
+        spark, data_dir, "minute_top_positions", ["minute_top_positions"], output, session_date, max_files_per_trigger, input_ended
     )
     return read_result(spark, data_dir, out, "minute_top_positions")
 
 
-def stream_interval_join_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None):
-    out = _run(spark, data_dir, "interval_join", ["interval_join"], output, session_date, max_files_per_trigger)
+def stream_interval_join_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
+    out = _run(spark, data_dir, "interval_join", ["interval_join"], output, session_date, max_files_per_trigger, input_ended)
     return read_result(spark, data_dir, out, "interval_join")
 
 
-def stream_hourly_metrics_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None):
+def stream_hourly_metrics_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
     """Both hourly metrics from one query, written to two sinks."""
     out = _run(
         spark, data_dir, "hourly_metrics", ["hourly_weight", "hourly_market_value"],
-        output, session_date, max_files_per_trigger,
+        output, session_date, max_files_per_trigger, input_ended,
     )
     weight = read_result(spark, data_dir, out, "hourly_weight")
     value = read_result(spark, data_dir, out, "hourly_market_value")
@@ -268,15 +274,15 @@ def stream_hourly_metrics_job(spark, data_dir, session_date=I.SESSION_DATE, outp
     )
 
 
-def stream_hourly_weight_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None):
-    out = _run(spark, data_dir, "hourly_weight", ["hourly_weight"], output, session_date, max_files_per_trigger)
+def stream_hourly_weight_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
+    out = _run(spark, data_dir, "hourly_weight", ["hourly_weight"], output, session_date, max_files_per_trigger, input_ended)
     return read_result(spark, data_dir, out, "hourly_weight")
 
 
 def stream_hourly_market_value_job(
-    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None
+    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True
 ):
     out = _run(
-        spark, data_dir, "hourly_market_value", ["hourly_market_value"], output, session_date, max_files_per_trigger
+        spark, data_dir, "hourly_market_value", ["hourly_market_value"], output, session_date, max_files_per_trigger, input_ended
     )
     return read_result(spark, data_dir, out, "hourly_market_value")

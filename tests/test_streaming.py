@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdlens.plans import intraday
+from holdlens.sources import schemas
 from holdlens.sources.ingest import typed_trades
 from holdlens.streaming import intraday as streaming
 from holdlens.streaming import positions, scans
@@ -90,8 +91,24 @@ def test_restart_has_no_lost_or_repeated_rows(spark, split_dir, tmp_path):
 
     out = str(tmp_path / "out")
     add(0, 2)
-    streaming.stream_hourly_weight_job(spark, partial, output=out, max_files_per_trigger=1)
+    first = streaming.stream_hourly_weight_job(spark, partial, output=out, max_files_per_trigger=1, input_ended=False)
+    written = spark.createDataFrame(first.collect(), first.schema)
     add(2, 4)
     restarted = streaming.stream_hourly_weight_job(spark, partial, output=out, max_files_per_trigger=1)
     once = streaming.stream_hourly_weight_job(spark, split_dir, output=str(tmp_path / "once"), max_files_per_trigger=1)
     _same(restarted, once)
+    assert written.count() > 0 and written.exceptAll(restarted).count() == 0
+
+
+def test_first_batch_without_a_valid_time_writes_nothing(spark, tmp_path):
+    """Rows made up for the test: a fill without a time, then a timed one."""
+    trades = schemas.TRADES
+    opening = spark.createDataFrame([], schemas.RAW["opening_positions"])
+    opening.write.parquet(str(tmp_path / "opening_positions.parquet"))
+    spark.createDataFrame([], schemas.QUOTES).write.parquet(str(tmp_path / "quotes.parquet"))
+    out = str(tmp_path / "out")
+    for ts, ended, expected in ((None, False, 0), ("2026-03-02 10:00:00", True, 1)):
+        row = (1, "O1", "100000.XQA", "Long", "Open", 5.0, 100, ts)
+        spark.createDataFrame([row], trades).coalesce(1).write.mode("append").parquet(str(tmp_path / "trades.parquet"))
+        found = streaming.stream_asof_valuation_job(spark, str(tmp_path), output=out, input_ended=ended)
+        assert found.count() == expected
