@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from holdlens.llm import byte_bpe, minhash_dedup, packing, quality, suffix_tree, token_files, toxicity
+from holdlens.llm import byte_bpe, encoding, minhash_dedup, packing, quality, suffix_tree, token_files, toxicity
 from holdlens.llm.encoding import TextEncoder, tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "\n\t ", "one", "two  blanks   three    four ", " lead", "a\tb \tc\n\n d", "x" * 3000,
@@ -43,6 +43,15 @@ def test_encoder_gives_the_ids_of_the_whole_text():
             assert np.frombuffer(own.encode(text), "<u4").tolist() == expected
 
 
+def test_encoder_gives_the_same_ids_when_its_cache_turns_over(monkeypatch):
+    content = tokenizer_file("byte_bpe_50k.json")
+    texts = [prose(seed, 60) for seed in range(8)] * 2
+    expected = [TextEncoder(content).encode(text) for text in texts]
+    monkeypatch.setattr(encoding, "CACHE_PARTS", 10)
+    small = TextEncoder(content)
+    assert [small.encode(text) for text in texts] == expected
+
+
 def test_byte_bpe_matches_the_library_and_decodes(spark):
     ranks = byte_bpe.rank_file("byte_bpe_50k.tiktoken")
     table = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
