@@ -130,8 +130,8 @@ def pack_texts(
             return pd.DataFrame(rows, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc, ids in zip(batch["id"], encoder.encode(batch["text"])):
+                ids += end
                 piece = Piece(doc, 0, ids, len(ids) // 4)
                 while piece.length:
                     head, piece = piece.cut(size)

@@ -131,8 +131,8 @@ def write_token_file(
             return pd.DataFrame(one | {"n_ids": len(ids), "offsets": [offsets], "words": [words.astype("<u8").tobytes()]})
 
         for batch in batches:
-            for segment, doc, text in zip(batch["segment"], batch["id"], batch["text"]):
-                held.append((doc, encoder.encode(text) + end))
+            for segment, doc, ids in zip(batch["segment"], batch["id"], encoder.encode(batch["text"])):
+                held.append((doc, ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= CHUNK_IDS:
                     yield row()

@@ -88,12 +88,12 @@ class Words:
         return sets
 
 
-def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts of about CHUNK_BYTES characters together."""
+def chunks(texts: Sequence[str | None], size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts of about ``size`` characters together."""
     start, held = 0, 0
     for k, text in enumerate(texts):
         held += len(text or "") + 1
-        if held >= CHUNK_BYTES:
+        if held >= size:
             yield start, k + 1
             start, held = k + 1, 0
     if start < len(texts):

@@ -20,6 +20,9 @@ from holdlens.llm.encoding import TextEncoder, tokenizer_file
 ODD_TEXTS = [None, "", " ", "\n\t ", "one", "two  blanks   three    four ", " lead", "a\tb \tc\n\n d", "x" * 3000,
              "it's <|endoftext|> we'll", "Élan naïve 日本語 ١٢٣ 🙂🙂", "a b c\u0085d\x1ce", "THE the The", "word " * 5000]
 
+# The split pattern as the library's engine writes it.
+LIBRARY_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def prose(seed: int, words: int) -> str:
     pick = random.Random(seed)
@@ -40,23 +43,38 @@ def test_encoder_gives_the_ids_of_the_whole_text():
         own = TextEncoder(content)
         for text in [*ODD_TEXTS, prose(1, 400)]:
             expected = whole.encode(text or "", add_special_tokens=False).ids
-            assert np.frombuffer(own.encode(text), "<u4").tolist() == expected
+            assert np.frombuffer(*own.encode([text]), "<u4").tolist() == expected
 
 
 def test_encoder_gives_the_same_ids_when_its_cache_turns_over(monkeypatch):
     content = tokenizer_file("byte_bpe_50k.json")
     texts = [prose(seed, 60) for seed in range(8)] * 2
-    expected = [TextEncoder(content).encode(text) for text in texts]
+    expected = [ids for text in texts for ids in TextEncoder(content).encode([text])]
     monkeypatch.setattr(encoding, "CACHE_PARTS", 10)
     small = TextEncoder(content)
-    assert [small.encode(text) for text in texts] == expected
+    assert [ids for text in texts for ids in small.encode([text])] == expected
+
+
+def test_cuts_never_change_ids():
+    """Random mixes of blanks, line feeds, punctuation and letters, made up for the test."""
+    pick = random.Random(3)
+    signs = [*"  \n\n\t.'',a  \n\n\t.'',asStéÀ×÷ßB09<#-漢İΣё😀가", "'s", "'ll", "\r\n", "<|endoftext|>"]
+    signs += [chr(code) for code in (0x85, 0xA0, 0x301, 0x338, 0x2003, 0x3000)]
+    texts = ["".join(pick.choice(signs) for _ in range(pick.randint(0, 14))) for _ in range(20_000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        own = TextEncoder(tokenizer_file(name))
+        expected = [found.ids for found in own.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == expected
+    ranks = byte_bpe.ByteBpe(byte_bpe.rank_file("byte_bpe_50k.tiktoken"))
+    table = {token: rank for rank, token in ranks.tokens.items()}
+    library = tiktoken.Encoding("test", pat_str=LIBRARY_PATTERN, mergeable_ranks=table, special_tokens={})
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in ranks.encode(texts)] == library.encode_ordinary_batch(texts)
 
 
 def test_byte_bpe_matches_the_library_and_decodes(spark):
     ranks = byte_bpe.rank_file("byte_bpe_50k.tiktoken")
     table = {base64.b64decode(a): int(b) for a, b in map(str.split, ranks.splitlines())}
-    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=LIBRARY_PATTERN, mergeable_ranks=table, special_tokens={})
     texts = [*ODD_TEXTS, prose(2, 300), "aaaaaaaabaaaaaaab" * 40]
     found = byte_bpe.decode_ids(byte_bpe.encode_texts(documents(spark, texts), ranks), ranks).collect()
     assert len(found) == len(texts)
@@ -85,7 +103,7 @@ def test_token_file_keeps_order_and_ids(spark, scratch):
     for doc, row in enumerate(rows):
         ids = np.frombuffer(row["ids"], "<u4").tolist()
         assert (row["doc_id"], row["start"]) == (doc, at)
-        assert ids == [*np.frombuffer(coder.encode(texts[doc]), "<u4").tolist(), 1]
+        assert ids == [*np.frombuffer(*coder.encode([texts[doc]]), "<u4").tolist(), 1]
         at += len(ids)
     token_files.write_token_file(documents(spark, texts).limit(0), f"{scratch}/none", content, 1)
     assert token_files.read_token_file(spark, f"{scratch}/none").count() == 0
@@ -97,7 +115,7 @@ def test_packing_places_every_id_once(spark):
     coder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     for doc, rows in pieces.groupby("doc_id"):
         rows = rows.sort_values("start")
-        assert b"".join(rows["ids"]) == coder.encode(texts[doc]) + b"\1\0\0\0"
+        assert b"".join(rows["ids"]) == b"".join(coder.encode([texts[doc]])) + b"\1\0\0\0"
         assert (rows["start"] == rows["length"].cumsum() - rows["length"]).all()
     assert set(pieces["doc_id"]) == set(range(len(texts)))
     for _, rows in pieces.groupby("sequence_id"):
