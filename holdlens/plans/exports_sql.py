@@ -1,4 +1,4 @@
-"""Plain SQL (DuckDB dialect) stating the results of the CSV export of the hourly report."""
+"""Plain SQL (DuckDB dialect) stating what readers of the CSV deliveries get."""
 
 from holdlens.plans.intraday_sql import INTRADAY_HOURLY_REPORTS_SQL
 
@@ -8,3 +8,7 @@ REPORT_CSV_EXPORT_SQL = (
     + INTRADAY_HOURLY_REPORTS_SQL
     + ")"
 )
+
+TRADES_CSV_SQL = "SELECT * FROM trades"
+
+QUOTES_CSV_SQL = "SELECT * FROM quotes"

@@ -31,12 +31,21 @@ def read_csv_table(spark: SparkSession, path: str, name: str, partitioned: bool
 
     With ``partitioned=True`` the files sit below ``dt=...`` folders and ``dt``
     comes from the folder name, read as text. Malformed lines fail the read.
+    A field without anything in it is NULL, a pair of quotes is empty text. Text
+    may hold line breaks, so a file is read by one task: deliver many files.
     """
-    schema = schemas.RAW[name]
-    reader = spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST")
+    reader = spark.read.schema(schemas.RAW[name]).options(
+        header="false",
+        mode="FAILFAST",
+        multiLine="true",
+        lineSep="\n",
+        escape='"',
+        # Spark takes a text equal to this for NULL; left empty, it would be empty text.
+        nullValue="\0",
+    )
     if not partitioned:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.csv(path)
+    return reader.csv(path).select(*schemas.RAW[name].names)
 
 
 def opening_positions(spark: SparkSession, data_dir: str) -> DataFrame:

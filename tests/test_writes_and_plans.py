@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from holdlens.plans import daily, exports, intraday, reconcile
-from holdlens.sources import ingest
+from holdlens.sources import ingest, schemas, tables
 from tests.conftest import data_root
 from tests.samples import INTRADAY_OPENING, INTRADAY_QUOTES, INTRADAY_TRADES, write_tables
 
@@ -54,6 +54,22 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert back.where(F.col("hourly_market_value").isNull()).count() == 1
 
 
+def test_feeds_survive_csv(spark, tmp_path):
+    """The odd texts are made up for the test."""
+    odd = ["", None, " ", "x ", " x", "a,b", 'say "hi"', '"', "back\\", "\\N", "\\", 'x\\"', "two\nlines", "cr\r", "crlf\r\nend", "#x", "日本 é", "NULL"]
+    trades = [(None if k % 3 else k, a, b, a, b, 0.1 * k, k, a) for k, a in enumerate(odd) for b in odd]
+    quotes = [(a, 1 / (k + 1), a, "2026-03-0%d" % (k % 3 + 2), k) for k, a in enumerate(odd)] * 2
+    data = str(tmp_path / "in")
+    spark.createDataFrame(trades, schemas.TRADES).write.parquet(f"{data}/trades.parquet")
+    spark.createDataFrame(quotes, schemas.QUOTES).write.parquet(f"{data}/quotes.parquet")
+    for folder in (data, _small()):
+        for name, job in (("trades", exports.trades_csv_job), ("quotes", exports.quotes_csv_job)):
+            back, given = job(spark, folder), tables.read_table(spark, folder, name)
+            assert back.schema == given.schema
+            assert back.exceptAll(given).count() == 0 and given.exceptAll(back).count() == 0
+    assert "PartitionFilters: [isnotnull(dt" in back.where("dt = '2026-03-03'")._jdf.queryExecution().toString()
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
