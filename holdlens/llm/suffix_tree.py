@@ -3,31 +3,37 @@
 The tokens of a text are its lower-cased words and then one end. The root of
 the tree predicts a token from add-one smoothed counts. Below it stand
 contexts of one and more preceding tokens. The tree grows by one token of
-context at a time: a sequence is counted if the sequence without its first and
-the one without its last token are frequent. A context stays if its next
-tokens diverge from those of the context one token shorter by more than
-chance, and its distribution is smoothed towards the shorter context's. A
-token is scored in the state of the longest context that stayed.
+context at a time, from all sequences that occur LEAST_COUNT times. A context
+stays if its next tokens diverge from those of the context one token shorter
+by more than chance, and its distribution is smoothed towards the shorter
+context's. A token is scored in the state of the longest context that stayed.
+
+Every level of the tree is a table. What a context and a next token change in
+the log probability is stored with their sequences, so the score of a text is
+the sum over all sequences of up to DEPTH + 1 tokens in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdlens.llm.tables import Scratch
-from holdlens.llm.words import Words, chunks
+from holdlens.llm.tables import Scratch, gathered
+from holdlens.llm.words import Words, chunks, mixed
 
 DEPTH = 3
 LEAST_COUNT = 4
-INDEX_BITS = 20
+COMMON_BITS = 20
+SIEVE_BITS = 21
+HELD_ROWS = 2_000_000
 CHANCE = 2.0
 END = np.uint64(0)  # stands for the end of a text among the hashes of words
+STEP = np.uint64(0xA24BAED4963EE407)
 
 
 def token_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -44,105 +50,76 @@ def found_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-@dataclass
-class Level:
-    """Frequent sequences of one length, by ascending key.
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of a sequence from those of it without its last and its first token."""
+    return mixed((context + np.uint64(1)) * STEP + suffix)
+
+
+def release_shuffles(spark) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once
+    the driver's JVM has collected their handles."""
+    spark.sparkContext._jvm.System.gc()
+
+
+def sieve(keys: DataFrame) -> np.ndarray:
+    """Bitmap of the column ``key``, of 2^SIEVE_BITS words at most."""
+    size = min(SIEVE_BITS, max(10, (keys.count() // 4).bit_length()))
+    bit = lambda shift: F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {shift}) & 63 as int))")
+    word = F.shiftrightunsigned("key", 64 - size).alias("word")
+    words, bits = gathered(keys.groupBy(word).agg(F.bit_or(bit(0).bitwiseOR(bit(6))).alias("bits")))
+    bitmap = np.zeros(1 << size, np.uint64)
+    bitmap[words] = bits.view(np.uint64)
+    return bitmap
+
+
+def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in a sieve; False is certain."""
+    one, low = np.uint64(1), np.uint64(63)
+    bits = one << (keys & low) | one << (keys >> np.uint64(6) & low)
+    return bitmap[keys >> np.uint64(65 - len(bitmap).bit_length())] & bits == bits
+
 
-    A key joins the positions of the context, in the level above, and of the
-    last token. ``stays`` and ``backoff`` belong to the contexts.
+def longer(stream: np.ndarray, at: np.ndarray, keys: np.ndarray, first: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences one token longer than those with ``keys`` that end at ``at``.
+
+    Returns where they end and the keys of their contexts and suffixes. What
+    came before the last text's end is no context, only that end itself is.
     """
+    next_to = np.flatnonzero(at[1:] == at[:-1] + 1)
+    if not first:
+        next_to = next_to[stream[at[next_to]] != END]
+    return at[next_to + 1], keys[next_to], keys[next_to + 1]
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffix: np.ndarray
-    probability: np.ndarray
-    stays: np.ndarray
-    backoff: np.ndarray
 
+def tallied(found: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """Counts of the rows of a task, summed before they leave it.
 
-@dataclass
-class SuffixTree:
-    tokens: int = 0  # in the training texts
-    distinct: int = 0
-    levels: list[Level] = field(default_factory=list)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 1) / (self.tokens + self.distinct + 1)
-
-    def states(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth the contexts and the keys of all tokens after the first.
-
-        One depth more than the tree has is given; -1 stands for no context.
-        """
-        word = found_in(self.levels[0].keys, stream)
-        last, ended = word, stream[:-1] == END
-        for depth in range(1, len(self.levels) + 1):
-            # What came before the last text's end is no context.
-            context = np.where(ended, -1, last[:-1]) if depth > 1 else last[:-1]
-            keys = np.where((context >= 0) & (last[1:] >= 0), context << INDEX_BITS | word[1:], -1)
-            yield context, keys
-            if depth < len(self.levels):
-                last = np.concatenate(([-1], found_in(self.levels[depth].keys, keys)))
-
-    def gains(self, stream: np.ndarray) -> np.ndarray:
-        """Log10 of how much likelier the tree makes each token than its root does."""
-        ratio = np.ones(len(stream) - 1)
-        word = found_in(self.levels[0].keys, stream)[1:]
-        for level, (context, keys) in zip(self.levels[1:], self.states(stream)):
-            at = np.flatnonzero(context >= 0)
-            at = at[level.stays[context[at]]]
-            ratio[at] *= level.backoff[context[at]]
-            sequence = found_in(level.keys, keys[at])
-            at, sequence = at[sequence >= 0], sequence[sequence >= 0]
-            ratio[at] = level.probability[sequence] / self.levels[0].probability[word[at]]
-        return np.log10(ratio)
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the frequent sequences that are one token longer."""
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.float64)
-        if not self.levels:
-            none = np.zeros(0)
-            self.levels.append(Level(keys, counts, np.zeros(len(keys), int), self.base(counts), none, none))
-            return
-        above = self.levels[-1]
-        context, word = keys >> INDEX_BITS, keys & ((1 << INDEX_BITS) - 1)
-        suffix = word if len(self.levels) == 1 else found_in(above.keys, above.suffix[context] << INDEX_BITS | word)
-        total, size = above.counts, len(above.keys)
-        summed = lambda x: np.bincount(context, x, size)
-        shorter = above.probability[suffix]
-        gain = 2 * summed(counts * np.log(counts / total[context] / shorter))
-        kinds = summed(np.ones(len(keys)))
-        stays = gain > CHANCE * np.maximum(kinds, 1)
-        # What is not stored of a context's next tokens is left to the shorter one.
-        backoff = (total - summed(counts) + kinds) / (total + kinds)
-        own = counts / (total + kinds)[context] + backoff[context] * shorter
-        self.levels.append(Level(keys, counts, suffix, np.where(stays[context], own, shorter), stays, backoff))
-
-
-def tallied(streams: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """Counts of the keys of a task, summed before they leave it."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def summed() -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
+    The first array of each tuple tells rows apart, the last ones are named.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def summed() -> tuple[np.ndarray, ...]:
+        columns = [np.concatenate(x) for x in zip(*held)]
+        order = np.argsort(columns[0])
+        keys = columns[0][order]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        return keys[first], np.add.reduceat(counts, first)
-
-    def rows() -> pd.DataFrame:
-        keys, counts = summed()
-        return pd.DataFrame({"key": keys.view(np.int64), "n": counts})
-
-    for keys in streams:
-        if len(keys):
-            held.append(np.unique(keys, return_counts=True))
-        if sum(len(keys) for keys, _ in held) > 4_000_000:
-            yield rows()
-            held = []
+        return *(c[order[first]] for c in columns[:-1]), np.add.reduceat(columns[-1][order], first)
+
+    def rows(columns: tuple[np.ndarray, ...]) -> pd.DataFrame:
+        named = columns[-1 - len(names) : -1]
+        return pd.DataFrame({name: c.view(np.int64) for name, c in zip(names, named)} | {"n": columns[-1]})
+
+    for columns in found:
+        if len(columns[0]):
+            _, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
+            held.append((*(c[first] for c in columns), counts))
+        if sum(len(x[0]) for x in held) > HELD_ROWS:
+            held = [summed()]
+            if len(held[0][0]) > HELD_ROWS // 2:
+                yield rows(held[0])
+                held = []
     if held:
-        yield rows()
+        yield rows(summed())
 
 
 def streams_of(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
@@ -152,51 +129,128 @@ def streams_of(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
             yield token_stream(Words(texts[a:b]))[0]
 
 
-def train(df: DataFrame, scratch: Scratch, text_column: str = "text") -> tuple[DataFrame, SuffixTree]:
-    """Counts (``key``, ``n``) of all tokens of a corpus, and its suffix tree.
+def longest(stream: np.ndarray, sieves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, contexts and suffixes of the sequences one token longer than the
+    last sieve's, whose contexts and suffixes may be frequent."""
+    at, keys = np.arange(len(stream)), stream
+    for depth, bitmap in enumerate(sieves):
+        maybe = np.flatnonzero(passes(bitmap, keys))
+        at, context, suffix = longer(stream, at[maybe], keys[maybe], depth == 0)
+        keys = joined(context, suffix)
+    return keys, context, suffix
+
+
+def next_level(found: DataFrame, above: DataFrame, scratch: Scratch, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The level of the frequent sequences ``found``, and the contexts that stay.
 
-    Everything is counted over all texts. A sequence is frequent if it occurs
-    LEAST_COUNT times and makes up one in 2^INDEX_BITS tokens, so no level of
-    the tree has more than 2^INDEX_BITS sequences however large the corpus is.
+    A level has ``key``, ``n``, ``chance`` (of the last token after the others)
+    and ``gain`` (what the sequence adds to the log10 probability). ``gain`` of
+    a context is added for any next token.
+    """
+    shorter = above.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter"))
+    rows = scratch.saved(found.join(shorter, "suffix"), f"sequences-{depth}")
+    n, total, kinds = F.col("n"), F.col("total"), F.col("kinds")
+    told = F.sum(n * (F.log(n) - F.log("shorter")))
+    after = rows.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"), told.alias("told"))
+    after = after.join(above.select(F.col("key").alias("context"), n.alias("total")), "context")
+    after = after.where(2 * (F.col("told") - F.col("followed") * F.log(total)) > CHANCE * kinds)
+    # What is not stored of a context's next tokens is left to the shorter one.
+    backoff = (total - F.col("followed") + kinds) / (total + kinds)
+    stays = scratch.saved(after.select("context", "total", (total + kinds).alias("size"), backoff.alias("backoff")), f"contexts-{depth}")
+    own = n / F.col("size") + F.col("backoff") * F.col("shorter")
+    gain = F.log10(own / F.col("shorter") / F.col("backoff"))
+    level = rows.join(stays, "context", "left").select(
+        "key", "n", F.coalesce(own, "shorter").alias("chance"), F.coalesce(gain, F.lit(0.0)).alias("gain")
+    )
+    contexts = stays.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("backoff").alias("gain"))
+    return scratch.saved(level, f"level-{depth}"), contexts
+
+
+def train(df: DataFrame, scratch: Scratch, text_column: str = "text") -> tuple[DataFrame, int, int]:
+    """The suffix tree of a corpus, its number of tokens and of distinct ones.
+
+    The tree has a row per token and per longer sequence that changes a score:
+    ``key``, ``n`` (occurrences), ``known`` (1 for a token), ``base`` (log10 of
+    n + 1 for a token) and ``gain``. Every sequence that occurs LEAST_COUNT
+    times is in it, however large the corpus is. Sieves only spare counting
+    sequences that can't be frequent.
     """
     spark = df.sparkSession
     texts = df.select(F.col(text_column).cast("string").alias("text"))
-    total = lambda keys: texts.mapInPandas(keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words = scratch.saved(total(lambda b: tallied(s[1:] for s in streams_of(b))), "tokens")
+    words = texts.mapInPandas(lambda b: tallied(((s[1:],) for s in streams_of(b)), ["key"]), "key long, n long")
+    words = scratch.saved(words.groupBy("key").agg(F.sum("n").alias("n")), "tokens")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = SuffixTree(tokens, distinct)
-    frequent = (F.col("n") >= LEAST_COUNT) & (F.col("n") * (1 << INDEX_BITS) > tokens)
-    found = words.where(frequent).toPandas()
-    tree.grow(found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy())
-    while len(tree.levels) <= DEPTH and len(tree.levels[-1].keys):
-        shared = spark.sparkContext.broadcast(tree)
-
-        def longer(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            last = (keys for stream in streams_of(batches) for *_, (_, keys) in [shared.value.states(stream)])
-            return tallied(keys[keys >= 0] for keys in last)
-
-        found = total(longer).where(frequent).toPandas()
-        tree.grow(found["key"].to_numpy(np.int64), found["n"].to_numpy())
-    return words, tree
-
-
-def scored(batches: Iterator[pd.DataFrame], tree: SuffixTree) -> Iterator[pd.DataFrame]:
-    """Sums over each text's tokens, and the words that have to be joined."""
-    frequent = tree.levels[0]
-    logs = np.log10(frequent.probability)
+    frequent = F.col("n") >= LEAST_COUNT
+    level = words.where(frequent).withColumn("chance", (F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
+    gains, sieves = [], []
+
+    @F.pandas_udf("long")
+    def key(context: pd.Series, suffix: pd.Series) -> pd.Series:
+        return pd.Series(joined(*(x.to_numpy(np.int64).view(np.uint64) for x in (context, suffix))).view(np.int64))
+
+    for depth in range(1, DEPTH + 1):
+        sieves.append(sieve(level))
+        shared = spark.sparkContext.broadcast(list(sieves))
+
+        def counted(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            return tallied((longest(s, shared.value) for s in streams_of(batches)), ["context", "suffix"])
+
+        found = texts.mapInPandas(counted, "context long, suffix long, n long")
+        found = found.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(frequent)
+        level, contexts = next_level(found.withColumn("key", key("context", "suffix")), level, scratch, depth)
+        gains += [level.select("key", "n", "gain").where("gain <> 0"), contexts]
+        shared.destroy()
+        release_shuffles(spark)
+    tree = words.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
+    for rows in gains:
+        tree = tree.unionByName(rows.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
+    sums = [F.sum(c).alias(c) for c in ("known", "base", "gain")]
+    return scratch.saved(tree.groupBy("key").agg(F.max("n").alias("n"), *sums), "tree"), tokens, distinct
+
+
+@dataclass
+class Common:
+    """The most common rows of a tree by ascending key, and a sieve of all
+    sequences that change a score."""
+
+    keys: np.ndarray
+    values: np.ndarray  # known, base and gain
+    bitmap: np.ndarray
+
+
+def common_part(tree: DataFrame, tokens: int) -> Common:
+    """Rows that make up one in 2^COMMON_BITS tokens: no more than 2^COMMON_BITS of a length."""
+    rows = tree.where(F.col("n") * (1 << COMMON_BITS) > tokens)
+    keys, *values = gathered(rows.select("key", "known", "base", "gain"))
+    order = np.argsort(keys.view(np.uint64))
+    return Common(keys.view(np.uint64)[order], np.stack(values, 1)[order].astype(np.float64), sieve(tree.where("gain <> 0")))
+
+
+def scored(batches: Iterator[pd.DataFrame], common: Common) -> Iterator[pd.DataFrame]:
+    """Sums over each text's common sequences, and the others, which have to be joined."""
     for batch in batches:
         ids, texts = batch["id"].to_numpy(), batch["text"].tolist()
         for a, b in chunks(texts):
             stream, ends = token_stream(Words(texts[a:b]))
-            gains, stream = tree.gains(stream), stream[1:]
-            at = found_in(frequent.keys, stream)
-            known, first = at >= 0, np.concatenate(([0], ends[:-1]))
-            base = np.zeros(len(stream))
-            base[known] = logs[at[known]]
-            summed = lambda x: np.add.reduceat(x, first)
-            out = {"id": ids[a:b], "n_tokens": ends - first, "known": summed(known.astype(int)), "base": summed(base), "gain": summed(gains)}
-            rare = [stream[i:j][~known[i:j]].view(np.int64) for i, j in zip(first.tolist(), ends.tolist())]
-            yield pd.DataFrame(out | {"rare": rare})
+            sums, rare = np.zeros((3, b - a)), []
+            at, keys = np.arange(len(stream)), stream
+            for depth in range(DEPTH + 1):
+                if depth:
+                    at, context, suffix = longer(stream, at, keys, depth == 1)
+                    keys = joined(context, suffix)
+                # An end counts once: as the last token and as the first context.
+                wanted = np.flatnonzero(passes(common.bitmap, keys)) if depth else np.arange(1, len(stream))
+                text, sought = np.searchsorted(ends, at[wanted]), keys[wanted]
+                row = found_in(common.keys, sought)
+                hit = row >= 0
+                for total, values in zip(sums, common.values.T):
+                    total += np.bincount(text[hit], values[row[hit]], b - a)
+                rare.append((text[~hit], sought[~hit]))
+            text, sought = (np.concatenate(x) for x in zip(*rare))
+            sought = sought[np.argsort(text, kind="stable")].view(np.int64)
+            parts = np.split(sought, np.cumsum(np.bincount(text, minlength=b - a))[:-1])
+            out = {"id": ids[a:b], "n_tokens": np.diff(ends, prepend=0), "known": sums[0].astype(int), "base": sums[1], "gain": sums[2]}
+            yield pd.DataFrame(out | {"rare": parts})
 
 
 def score_texts(df: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -210,26 +264,29 @@ def score_texts(df: DataFrame, training: DataFrame, id_column: str = "doc_id", t
     Without training texts every token has the probability 1. Other columns
     are ignored.
 
-    Frequent tokens, a bounded number, are looked up in each task; all others
-    are joined with their counts.
+    Common sequences, a bounded number, are looked up in each task; all others
+    are joined with the tree.
     """
-    scratch = Scratch(df.sparkSession, "suffix-tree")
-    words, tree = train(training, scratch, text_column)
-    shared = df.sparkSession.sparkContext.broadcast(tree)
+    spark = df.sparkSession
+    scratch = Scratch(spark, "suffix-tree")
+    tree, tokens, distinct = train(training, scratch, text_column)
+    shared = spark.sparkContext.broadcast(common_part(tree, tokens))
     docs = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = "id long, n_tokens long, known long, base double, gain double, rare array<long>"
     rows = docs.where("id is not null").mapInPandas(lambda b: scored(b, shared.value), schema)
-    rows = scratch.saved(rows, "scored").dropDuplicates(["id"])
-    each = float(np.log10(tree.tokens + tree.distinct + 1))
-    rare = rows.select("id", F.explode("rare").alias("key")).join(words, "key")
-    rare = rare.groupBy("id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    base = F.col("base") + zero("logs") - F.size("rare") * each
-    return rows.join(rare, "id", "left").select(
+    rows = scratch.saved(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
+    release_shuffles(spark)
+    names = ["known", "base", "gain"]
+    rare = rows.select("row", F.explode("rare").alias("key")).join(tree.select("key", *names), "key")
+    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in names))
+    one = rows.groupBy("id").agg(F.min(F.struct("row", "n_tokens", *names)).alias("one")).select("id", "one.*")
+    known, base, gain = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in names)
+    base = base - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
+    return one.join(rare, "row", "left").select(
         "id",
         "n_tokens",
-        (F.col("known") + zero("more")).alias("n_known"),
-        F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        known.alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + gain).alias("score"),
     )

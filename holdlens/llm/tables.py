@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -50,3 +52,15 @@ def probably_in(ids: DataFrame, column: Column) -> Column:
         return pd.Series(shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1)
 
     return test(F.pmod(F.xxhash64(column), F.lit(64 * SKETCH_WORDS)))
+
+
+def gathered(rows: DataFrame) -> list[np.ndarray]:
+    """The long and double columns of ``rows``, sent to the driver as bytes and not row by row."""
+    kinds = {name: np.int64 if kind == "bigint" else np.float64 for name, kind in rows.dtypes}
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({name: [batch[name].to_numpy(kind).tobytes()] for name, kind in kinds.items()})
+
+    parts = rows.mapInPandas(packed, ", ".join(f"{name} binary" for name in kinds)).collect()
+    return [np.frombuffer(b"".join(part[name] for part in parts), kind) for name, kind in kinds.items()]

@@ -4,6 +4,7 @@ All texts and labels here are made up for the tests.
 """
 
 import base64
+import itertools
 import random
 
 import numpy as np
@@ -179,21 +180,25 @@ def test_suffix_tree_counts_and_predicts(spark):
     assert suffix_tree.score_texts(docs, docs.limit(0)).where("score = 0").count() == len(texts)
 
 
-def test_suffix_tree_states_are_distributions():
+def test_suffix_tree_states_are_distributions(spark):
+    """A text ends or goes on: with too many ends the chances of all texts would exceed 1."""
     pick = np.random.default_rng(1)
-    tree = suffix_tree.SuffixTree()
-    stream = np.concatenate(([0], pick.choice(np.array([0, 5, 6, 7], np.uint64), 4000, p=[0.1, 0.5, 0.3, 0.1]))).astype(np.uint64)
-    stream[2::3] = 5
-    keys, counts = np.unique(stream[1:], return_counts=True)
-    tree.tokens, tree.distinct = int(counts.sum()), len(keys)
-    tree.grow(keys, counts)
-    for _ in range(2):
-        *_, (_, grams) = tree.states(stream)
-        tree.grow(*np.unique(grams[grams >= 0], return_counts=True))
-    for a in keys:
-        for b in keys:
-            chance = [10 ** tree.gains(np.array([a, b, c], np.uint64))[-1] * tree.levels[0].probability[i] for i, c in enumerate(keys)]
-            assert 0.98 < sum(chance) < 1.0001
+    tokens = pick.choice(["|", "a", "b", "c"], 4000, p=[0.7, 0.15, 0.1, 0.05])
+    tokens[2::3] = "a"
+    training = documents(spark, " ".join(tokens).split("|"))
+    texts = [" ".join(x) for n in range(8) for x in itertools.product("abc", repeat=n)]
+    scores = suffix_tree.score_texts(documents(spark, texts), training).toPandas()["score"]
+    assert 0.98 < (10**scores).sum() < 1.0001
+
+
+def test_suffix_tree_knows_rare_sequences_of_a_large_corpus(spark):
+    filler = spark.range(50).select(F.repeat(F.lit("filler "), 100_000).alias("text"))
+    phrase = "seldom seen phrase"
+    training = filler.unionByName(documents(spark, [phrase] * suffix_tree.LEAST_COUNT).select("text"))
+    row = suffix_tree.score_texts(documents(spark, [phrase]), training).first()
+    assert row["train_tokens"] > 5_000_000
+    # The words' own chances are below one in a million; each is likely after the one before it.
+    assert row["score"] > row["base_score"] + 10
 
 
 def labelled(spark, count, mark):
