@@ -161,6 +161,18 @@ def test_near_duplicate_texts_match_brute_force(spark):
     assert minhash_dedup.near_duplicate_texts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicate_texts_compare_all_of_a_large_group(spark):
+    """Made-up variants of one text, most of them less similar than asked for."""
+    pick, base, texts = random.Random(6), prose(50, 124).split(), []
+    for k in range(300):
+        copy = list(base)
+        for at in pick.sample(range(12), pick.randint(3, 6)):
+            copy[10 * at + pick.randrange(3)] = f"edit{pick.randrange(3)}"
+        texts.append(" ".join(copy))
+    rows = minhash_dedup.near_duplicate_texts(documents(spark, texts)).collect()
+    assert sorted(map(tuple, rows)) == near_duplicates_by_force(texts)
+
+
 def test_suffix_tree_counts_and_predicts(spark):
     texts = [*ODD_TEXTS, *(prose(k, 60) for k in range(30)), *[prose(7, 60)] * 10]
     docs = documents(spark, texts)
