@@ -1,33 +1,35 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors over terms that mark
-toxic examples. The terms are words and beginnings of words, so that inflected
-and composed forms are recognised. The examples stand in an inverted index in
-blocks, each with the greatest weight of every term in it. A search visits the
-blocks in the order of the cosine they could reach and stops when no other can
-contribute, so its result is that of a full comparison.
+Texts are compared by the cosine of their TF-IDF vectors over all words of the
+examples. Words that mark toxic examples weigh more, and so do beginnings of
+words that do, so that inflected and composed forms are recognised. Every text
+is compared with every example: common terms by matrix products, the others
+through an inverted index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdlens.llm.tables import Scratch
+from holdlens.llm.tables import Scratch, gathered
 from holdlens.llm.words import Words, chunks, mixed
 
 SAMPLE_ROWS = 30_000
-MOST_TERMS = 4096
 PREFIXES = (4, 5, 6)
 LEAST_GAIN = 12.0
 LEAST_LIFT = 5.0
 NEIGHBOURS = 16
-BLOCK = 64
+MARK_WEIGHT = 10.0
+COMMON_SHARE = 0.02
+TEXTS_AT_ONCE = 64
+CLOSEST = 0.05
 PRIOR_VOTES = 0.5
 EVIDENCE = "array<struct<id: long, cosine: double, toxic: int>>"
 
@@ -54,83 +56,109 @@ class Vocabulary:
             term = np.minimum(np.searchsorted(self.terms, hashes[at]), max(0, len(self.terms) - 1))
             real = self.terms[term] == hashes[at] if len(at) else np.zeros(0, bool)
             text = np.searchsorted(words.first, at[real], "right") - 1
-            found.append(text * MOST_TERMS + term[real])
+            found.append(text * len(self.terms) + term[real])
         cells, times = np.unique(np.concatenate(found), return_counts=True)
-        return cells // MOST_TERMS, cells % MOST_TERMS, times
+        size = max(1, len(self.terms))
+        return cells // size, cells % size, times
 
 
 @dataclass
 class ExampleIndex:
-    """Examples as unit vectors in a block-max inverted index."""
+    """Examples as unit vectors: an inverted index, and a matrix of the common terms."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]  # by term: examples, weights
-    maxima: np.ndarray  # by term and block
+    bounds: np.ndarray  # of each term's postings
+    examples: np.ndarray
+    values: np.ndarray
+    column: np.ndarray  # by term: its column among the common ones, or -1
     base: float
 
+    @cached_property
+    def common(self) -> np.ndarray:
+        """Weights by common term and example; each worker makes its own, so they needn't be sent."""
+        matrix = np.zeros((self.column.max(initial=-1) + 1, len(self.ids)), np.float32)
+        for term in np.flatnonzero(self.column >= 0):
+            part = slice(self.bounds[term], self.bounds[term + 1])
+            matrix[self.column[term], self.examples[part]] = self.values[part]
+        return matrix
+
+    @property
+    def postings(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By term: examples, weights."""
+        return [(self.examples[a:b], self.values[a:b]) for a, b in zip(self.bounds[:-1], self.bounds[1:])]
+
     def weights(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
         raw = (1 + np.log(times)) * self.idf[terms]
         return raw / np.sqrt(raw @ raw)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosines of some texts (terms, weights) with all examples."""
+        dense = np.zeros((len(vectors), self.common.shape[0]), np.float32)
+        for row, (terms, weights) in zip(dense, vectors):
+            at = self.column[terms]
+            row[at[at >= 0]] = weights[at >= 0]
+        scores = dense @ self.common
+        for row, (terms, weights) in zip(scores, vectors):
+            rare = self.column[terms] < 0
+            starts = self.bounds[terms[rare]]
+            sizes = self.bounds[terms[rare] + 1] - starts
+            at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            row += np.bincount(self.examples[at], self.values[at] * np.repeat(weights[rare], sizes), len(row)).astype(np.float32)
+        return scores
+
+    def best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of the greatest cosine above 0, ties to the earlier."""
-        reach = weights @ self.maxima[terms]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        order = np.argsort(-reach, kind="stable")
-        for block in order[reach[order] > 0]:
-            if len(best) == k and reach[block] < cosines[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                examples, values = self.postings[term]
-                a, b = np.searchsorted(examples, (block * BLOCK, (block + 1) * BLOCK))
-                scores[examples[a:b] - block * BLOCK] += weight * values[a:b]
-            hit = np.flatnonzero(scores)
-            best, cosines = np.concatenate((best, hit + block * BLOCK)), np.concatenate((cosines, scores[hit]))
-            keep = np.lexsort((best, -cosines.round(9)))[:k]
-            best, cosines = best[keep], cosines[keep]
-        return best, cosines
+        scores = scores.round(6)
+        least = max(np.partition(scores, -k)[-k], 0) if len(scores) > k else 0
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return near, scores[near].astype(np.float64)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        return self.best(self.cosines([(terms, weights)])[0], k)
 
     def judge(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[dict]]]:
-        """Scores and evidence. A text without any of the terms has the rate of
-        toxic examples without them, and no evidence."""
+        """Scores and evidence. A neighbour's vote grows steeply with its cosine,
+        so a copy outvotes all others. A text that shares no term with any
+        example has the rate of toxic examples, and no evidence."""
         scores, evidence = np.full(len(texts), self.base), [[] for _ in texts]
         text, term, times = self.vocabulary.counts(texts)
         cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            best, cosines = self.nearest(term[a:b], self.weights(term[a:b], times[a:b]))
-            votes = PRIOR_VOTES * self.base + cosines @ self.labels[best]
-            scores[text[a]] = votes / (PRIOR_VOTES + cosines.sum())
-            near = zip(self.ids[best].tolist(), cosines.clip(0, 1).tolist(), self.labels[best].tolist())
-            evidence[text[a]] = [{"id": i, "cosine": c, "toxic": int(y)} for i, c, y in near]
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        for start in range(0, len(spans), TEXTS_AT_ONCE):
+            part = spans[start : start + TEXTS_AT_ONCE]
+            found = self.cosines([(term[a:b], self.weights(term[a:b], times[a:b])) for a, b in part])
+            for (a, _), row in zip(part, found):
+                best, cosines = self.best(row, NEIGHBOURS)
+                cosines = cosines.clip(0, 1)
+                votes = cosines**2 / (1 + CLOSEST - cosines**2)
+                scores[text[a]] = (PRIOR_VOTES * self.base + votes @ self.labels[best]) / (PRIOR_VOTES + votes.sum())
+                near = zip(self.ids[best].tolist(), cosines.tolist(), self.labels[best].tolist())
+                evidence[text[a]] = [{"id": i, "cosine": c, "toxic": int(y)} for i, c, y in near]
         return scores, evidence
 
 
 def build_index(vocabulary: Vocabulary, idf: np.ndarray, examples: pd.DataFrame) -> ExampleIndex:
-    """Index the examples that hold a term; the others give the base rate."""
-    bare = examples[examples["terms"].map(len) == 0]
-    base = (bare["label"].sum() + 0.5) / (len(bare) + 1) if len(bare) else 0.5
-    rows = examples[examples["terms"].map(len) > 0]
-    # Examples that share their first terms stand together, which sharpens the maxima.
-    rows = rows.assign(key=rows["terms"].map(tuple)).sort_values(["key", "id"])
-    empty = (np.zeros(0, np.int64), np.zeros(0))
+    """Index all examples; those without any word only count for the base rate."""
+    base = (examples["label"].sum() + 0.5) / (len(examples) + 1)
+    rows = examples[examples["terms"].map(len) > 0].sort_values("id")
     index = ExampleIndex(
-        vocabulary, idf, rows["id"].to_numpy(np.int64), rows["label"].to_numpy(np.float64),
-        [empty] * len(idf), np.zeros((len(idf), -(-len(rows) // BLOCK))), float(base),
+        vocabulary, idf, rows["id"].to_numpy(np.int64), rows["label"].to_numpy(np.float64), np.zeros(len(idf) + 1, np.int64),
+        np.zeros(0, np.int32), np.zeros(0, np.float32), np.full(len(idf), -1), float(base),
     )
     if len(rows):
-        sizes = rows["terms"].map(len).to_numpy()
-        example, term = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows["terms"].to_list())
-        pairs = zip(rows["terms"], rows["times"])
-        weight = np.concatenate([index.weights(np.asarray(t), np.asarray(n, float)) for t, n in pairs])
-        np.maximum.at(index.maxima, (term, example // BLOCK), weight)
-        order = np.lexsort((example, term))
-        ends = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        parts = [order[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        index.postings = [(example[part], weight[part]) for part in parts]
+        example = np.repeat(np.arange(len(rows), dtype=np.int32), rows["terms"].map(len))
+        term = np.concatenate(rows["terms"].to_list())
+        weight = np.concatenate([index.weights(t, n).astype(np.float32) for t, n in zip(rows["terms"], rows["times"])])
+        order = np.argsort(term, kind="stable")
+        index.examples, index.values = example[order], weight[order]
+        held = np.bincount(term, minlength=len(idf))
+        index.bounds = np.concatenate(([0], np.cumsum(held)))
+        often = np.flatnonzero(held > COMMON_SHARE * len(rows))
+        index.column[often] = np.arange(len(often))
     return index
 
 
@@ -141,8 +169,8 @@ def train(
     """Choose terms and index examples from at most ``sample_rows`` labelled texts.
 
     Labels are 1 and 0; rows with another label or none teach nothing. Among
-    near copies one text is an example. A term is chosen if toxic examples
-    hold it more often than chance explains. Document frequencies are counted
+    near copies one text is an example. All their words are terms. A term weighs
+    more if toxic examples hold it more often than chance explains. Document frequencies are counted
     over all of ``df``. Without toxic examples every text scores alike.
     """
     scratch = Scratch(df.sparkSession, "toxicity")
@@ -169,19 +197,21 @@ def train(
                     rows = np.flatnonzero(labels[a:b] == label)
                     held = [np.unique(np.concatenate([k[slice(*bounds[r])] for k in kinds])) for r in rows]
                     terms, n = np.unique(np.concatenate(held), return_counts=True)
-                    yield pd.DataFrame({"term": terms.view(np.int64), "toxic": n * label, "clean": n * (1 - label)})
+                    word = np.isin(terms, kinds[0]).astype(int)
+                    yield pd.DataFrame({"term": terms.view(np.int64), "word": word, "toxic": n * label, "clean": n * (1 - label)})
 
     size = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
-    terms = examples.select("text", "label").mapInPandas(tallied, "term long, toxic long, clean long")
-    terms = terms.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
+    terms = examples.select("text", "label").mapInPandas(tallied, "term long, word long, toxic long, clean long")
+    terms = terms.groupBy("term").agg(F.max("word").alias("word"), F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     share = toxic / max(1, toxic + clean)
     log = lambda n, p: F.when(n > 0, n * F.log(n / ((F.col("a") + F.col("b")) * F.lit(p)))).otherwise(0.0)
     gain = 2 * (log(F.col("a"), max(share, 1e-9)) + log(F.col("b"), max(1 - share, 1e-9)))
     lift = F.col("a") * (clean + 1) > LEAST_LIFT * (F.col("b") + 0.5) * (toxic + 1)
-    chosen = terms.withColumn("gain", gain).where(lift & (F.col("gain") > LEAST_GAIN))
-    chosen = chosen.orderBy(F.desc("gain"), "term").limit(MOST_TERMS).toPandas()
-    vocabulary = Vocabulary(np.sort(chosen["term"].to_numpy(np.int64).view(np.uint64)))
+    marks = (lift & (gain > LEAST_GAIN)).cast("long").alias("marks")
+    chosen, marks = gathered(terms.select("term", "word", marks).where("word = 1 or marks = 1").select("term", "marks"))
+    order = np.argsort(chosen.view(np.uint64))
+    vocabulary, marks = Vocabulary(chosen.view(np.uint64)[order]), marks[order]
 
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, texts_seen = np.zeros(len(vocabulary.terms), np.int64), 0
@@ -190,11 +220,14 @@ def train(
             for a, b in chunks(texts):
                 total += np.bincount(vocabulary.counts(texts[a:b])[1], minlength=len(total))
             texts_seen += len(texts)
-        yield pd.DataFrame({"term": np.arange(-1, len(total)), "n": np.concatenate(([texts_seen], total))})
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"term": np.concatenate(([-1], held)), "n": np.concatenate(([texts_seen], total[held]))})
 
-    seen = docs.select("text").mapInPandas(present, "term int, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    seen = seen.orderBy("term").toPandas()["n"].to_numpy(np.float64)
-    idf = np.log((seen[0] + 1) / (seen[1:] + 1)) + 1 if len(seen) else np.zeros(len(vocabulary.terms))
+    seen = docs.select("text").mapInPandas(present, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    term, n = gathered(seen)
+    held = np.zeros(len(vocabulary.terms) + 1)
+    held[term + 1] = n
+    idf = (np.log((held[0] + 1) / (held[1:] + 1)) + 1) * np.where(marks == 1, MARK_WEIGHT, 1.0)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,11 +236,13 @@ def train(
             for a, b in chunks(texts):
                 text, term, n = vocabulary.counts(texts[a:b])
                 cuts = np.searchsorted(text, np.arange(b - a + 1))
-                terms += [term[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
-                times += [n[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
+                terms += [term[i:j].astype(np.int32).tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
+                times += [n[i:j].astype(np.int32).tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "terms": terms, "times": times})
 
-    rows = examples.mapInPandas(vectors, "id long, label int, terms array<long>, times array<long>").toPandas()
+    rows = examples.mapInPandas(vectors, "id long, label int, terms binary, times binary").toPandas()
+    for name in ("terms", "times"):
+        rows[name] = [np.frombuffer(x, np.int32) for x in rows[name]]
     return build_index(vocabulary, idf, rows)
 
 

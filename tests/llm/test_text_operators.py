@@ -244,6 +244,14 @@ def test_toxicity_finds_held_out_texts(spark):
     assert toxicity.train(docs.limit(0), labels, "mark").judge(["a"])[0][0] == 0.5
 
 
+def test_toxicity_finds_a_copy_of_an_example_without_marking_words(spark):
+    texts = [prose(k, 80) for k in range(60)]  # made up, and so are the labels
+    labels = spark.createDataFrame([(k, int(k == 7)) for k in range(60)], "doc_id long, mark int")
+    scores, evidence = toxicity.train(documents(spark, texts), labels, "mark").judge([texts[7], texts[8]])
+    assert scores[0] >= 0.7 > scores[1]
+    assert [near[0]["id"] for near in evidence] == [7, 8]
+
+
 def test_block_max_search_equals_full_comparison(spark):
     pick = np.random.default_rng(2)
     vocabulary = toxicity.Vocabulary(np.arange(1, 31, dtype=np.uint64))
