@@ -54,14 +54,16 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def input_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Default folder of a job's output: its own for each input folder.
+def input_dir(spark: SparkSession, name: str, data_dir: str, *settings: object) -> str:
+    """Default folder of a job's output: its own for each input folder and ``settings``.
 
     It is stable, so a rerun over the same input replaces or resumes its own
-    output, and results over other inputs are never touched. A path with a
-    scheme counts as it is written, a local one by its absolute form.
+    output, and results over other inputs or with other settings are never
+    touched. A path with a scheme counts as it is written, a local one by its
+    absolute form.
     """
     source = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    source = "\0".join([source, *map(str, settings)])
     return f"{work_dir(spark)}/{name}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 

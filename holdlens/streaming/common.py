@@ -20,13 +20,14 @@ from holdlens.session import input_dir
 from holdlens.sources import schemas
 
 
-def stream_output(spark: SparkSession, name: str, data_dir: str) -> str:
+def stream_output(spark: SparkSession, name: str, data_dir: str, *settings: object) -> str:
     """Default output and checkpoint folder of a stream over ``data_dir``.
 
-    It is stable, so a rerun resumes from its checkpoint, and it differs
-    per input folder, so a stream over other inputs never reuses its state.
+    It is stable, so a rerun resumes from its checkpoint, and it differs per
+    input folder and ``settings``, so a stream over other inputs or with other
+    parameters never reuses its state.
     """
-    return input_dir(spark, f"streams/{name}", data_dir)
+    return input_dir(spark, f"streams/{name}", data_dir, *settings)
 
 
 def stream_path(data_dir: str, name: str) -> str:

@@ -1,288 +1,387 @@
-"""The intraday job as one streaming query over the trade and quote feeds.
-
-Trades and quotes are read as file streams (in table order) and unioned
-into one query; opening positions are a static table. Each micro-batch:
-
-1. parses times; rows that do not parse go to the quarantine sink;
-2. drops rows more than ``delay`` behind the greatest event time of the
-   earlier micro-batches (the watermark) and records them in the late-row
-   log, so the dropped count is known;
-3. lands the kept rows (partition ``batch_id=N``);
-4. recomputes the requested results over everything landed with the batch
-   operators and writes the rows that just became final: those whose event
-   time is at or behind the new watermark and was not behind the old one.
-   A final row can no longer change, because any later row that is kept is
-   at or after the watermark.
-
-Outputs are written per micro-batch with a partition overwrite and offsets
-are in the checkpoint, so a stop and restart gives no lost and no repeated
-rows. Nothing is written before the first valid event time. When the caller
-says that the input has ended, the remaining windows are closed: the rows not
-yet final are written as the closing part, keyed by the last micro-batch, and
-readers take only the closing part of the newest batch. A run whose input goes
-on later leaves them open, so a row that it wrote is never revised.
-
-Read as a single micro-batch, nothing is late and the result equals the
-batch job. Landed rows are re-read in full each micro-batch; that keeps the
-state in plain tables that survive executor loss, at the cost of work that
-grows with the day's input.
+"""The intraday job on the trade and quote feeds, as keyed state that Spark keeps.
+
+One chain of stateful steps, each of which passes a row on once, when the
+watermark says that nothing earlier can come::
+
+    quotes   -> newest per instrument and second -+
+    trades   -> ----------------------------------+-> position changes with their value
+    changes  -> finished minutes of each part of an account
+    parts    -> market value and largest positions of the account
+    accounts -> hourly reports
+
+Both feeds have a watermark of five seconds. Spark drops and counts the rows
+behind it, and the slower feed decides how far the reports are; a heartbeat
+moves a quiet feed on. Opening positions are the initial state. All state lies
+in Spark's store below the checkpoint and results are written per micro-batch
+with a partition overwrite, so a restart neither loses nor repeats a row.
+
+A run reads what is there and stops. If the caller says that the input has
+ended, a last heartbeat closes all open windows; rows that come after it are
+late. Otherwise the windows stay open for the next run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdlens.functions import parse_time
+from holdlens.functions import at_time_of_day, parse_time, safe_ratio, signed_volume
+from holdlens.operators.interval import interval_join
 from holdlens.plans import intraday as I
-from holdlens.sources import schemas, tables
-from holdlens.sources.ingest import quarantine
+from holdlens.sources import tables
 from holdlens.streaming.common import read_batches, read_stream, run_to_end, stream_output, write_batch
+from holdlens.streaming.minutes import FRAME, SEGMENT, FinishedMinutes
+from holdlens.streaming.valuation import VALUATION, ValueChanges
+
+# Spark also drops rows exactly at the watermark; the extra millisecond keeps those of whole seconds.
+WATERMARK_DELAY = "5001 milliseconds"
+# Tasks that share the accounts of one instrument; each of them gets a copy of its quotes.
+ACCOUNT_BUCKETS = 4
+# Parts of one account's positions that are ranked apart before they are merged.
+ACCOUNT_PARTS = 4
+# Keys of the minute step; each holds the positions of many parts of accounts.
+MINUTE_KEYS = 64
+END_OF_INPUT = datetime(2200, 1, 1, tzinfo=timezone.utc)
+HEARTBEAT = T.StructType([T.StructField("ts", T.TimestampType())])
+# The store that timers need; it saves a micro-batch's changes, not the whole state.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-WATERMARK_DELAY_SECONDS = 5
-CLOSING = "closing"
 
-FEED = T.StructType(
-    [T.StructField("feed", T.StringType())]
-    + schemas.TRADES.fields
-    + [f for f in schemas.QUOTES.fields if f.name not in ("instrument_id", "ts")]
-)
-LANDED = T.StructType(FEED.fields + [T.StructField("event_ts", T.TimestampType())])
+# ------------------------------------------------------------ feeds
 
 
-def _feeds(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    trades = read_stream(spark, data_dir, "trades", max_files_per_trigger).withColumn("feed", F.lit("trade"))
-    quotes = read_stream(spark, data_dir, "quotes", max_files_per_trigger).withColumn("feed", F.lit("quote"))
-    both = trades.unionByName(quotes, allowMissingColumns=True)
-    return both.select(*[F.col(f.name).cast(f.dataType) for f in FEED.fields])
+def heartbeat(spark: SparkSession, output: str, at: datetime) -> None:
+    """Tell the stream below ``output`` that both feeds are complete up to ``at``."""
+    spark.createDataFrame([(at,)], HEARTBEAT).coalesce(1).write.mode("append").parquet(f"{output}/heartbeats")
 
 
-class Landed:
-    """Everything the stream has kept so far, as raw-shaped tables."""
+def _watermarked(rows: DataFrame, output: str) -> DataFrame:
+    beats = rows.sparkSession.readStream.schema(HEARTBEAT).parquet(f"{output}/heartbeats")
+    return rows.unionByName(beats, allowMissingColumns=True).withWatermark("ts", WATERMARK_DELAY)
 
-    def __init__(self, spark: SparkSession, data_dir: str, landed: DataFrame, session_date: str, n: int):
-        self.spark, self.data_dir, self.landed = spark, data_dir, landed
-        self.session_date, self.n = session_date, n
 
-    def trades(self) -> DataFrame:
-        return self.landed.where(F.col("feed") == "trade").select(*schemas.TRADES.fieldNames())
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(buckets))
 
-    def quotes(self) -> DataFrame:
-        return self.landed.where(F.col("feed") == "quote").select(*schemas.QUOTES.fieldNames())
 
-    def valuations(self) -> DataFrame:
-        moves = I.position_movements(
-            tables.opening_positions(self.spark, self.data_dir), self.trades(), self.session_date
+def valued_changes(
+    spark: SparkSession, data_dir: str, output: str, session_date: str = I.SESSION_DATE, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream of position changes, each at the newest quote at or before it."""
+    quotes = read_stream(spark, data_dir, "quotes", max_files_per_trigger).withColumn("ts", parse_time("ts"))
+    quotes = _watermarked(quotes.where("ts IS NOT NULL AND instrument_id IS NOT NULL"), output)
+    newest = quotes.groupBy("instrument_id", "ts").agg(F.max(F.struct("seq", "last_price")).alias("quote"))
+    trades = read_stream(spark, data_dir, "trades", max_files_per_trigger).withColumn("ts", parse_time("ts"))
+    trades = trades.where("ts IS NOT NULL AND account_id IS NOT NULL AND instrument_id IS NOT NULL").select(
+        "account_id", "instrument_id", "ts", signed_volume("direction", "trade_volume").alias("volume")
+    )
+    missing = lambda kind: F.lit(None).cast(kind)
+    rows = newest.select(
+        "instrument_id",
+        F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_BUCKETS - 1))).alias("bucket"),
+        "ts",
+        F.unix_micros("ts").alias("at"),
+        missing("int").alias("account_id"),
+        missing("int").alias("volume"),
+        F.col("quote.last_price").alias("price"),
+    ).unionByName(
+        _watermarked(trades, output).select(
+            "instrument_id",
+            _bucket("account_id", ACCOUNT_BUCKETS).alias("bucket"),
+            "ts",
+            F.unix_micros("ts").alias("at"),
+            "account_id",
+            "volume",
+            missing("double").alias("price"),
         )
-        return I.asof_valuation(I.position_history(moves), self.quotes())
-
-    def segments(self) -> DataFrame:
-        return I.snapshot_segments(self.valuations())
-
-    def ranked(self) -> DataFrame:
-        return I.ranked_frames(I.report_frames(self.segments()))
-
-
-def _minus_minute(c: str) -> Column:
-    return F.col(c) - F.expr("INTERVAL 1 MINUTE")
-
-
-# Each result: how to compute it from the landed rows, and the time that
-# must be at or behind the watermark for a row to be final.
-RESULTS: dict[str, tuple[Callable[[Landed], DataFrame], Callable[[], Column]]] = {
-    "asof_valuation": (
-        lambda s: s.valuations(),
-        lambda: F.col("change_ts") + F.expr("INTERVAL 0.000001 SECOND"),
-    ),
-    "minute_snapshots": (lambda s: I.minute_snapshots(s.segments()), lambda: F.col("snapshot_time")),
-    "minute_market_value": (lambda s: I.minute_market_value(s.ranked()), lambda: _minus_minute("minute_ts")),
-    "minute_top_positions": (
-        lambda s: I.minute_top_positions(s.ranked(), s.n),
-        lambda: _minus_minute("minute_ts"),
-    ),
-    "interval_join": (
-        lambda s: I.interval_join(
-            I.minute_top_positions(s.ranked(), s.n).withColumnRenamed("minute_ts", "top_minute_ts"),
-            I.minute_market_value(s.ranked()).select(
-                "account_id", F.col("minute_ts").alias("mv_minute_ts"), "market_value"
-            ),
-            ["account_id"], "top_minute_ts", "mv_minute_ts", 1,
-        ).select("account_id", "top_minute_ts", "rank", "instrument_id", "snapshot_value", "mv_minute_ts", "market_value"),
-        lambda: F.greatest(F.col("top_minute_ts"), F.col("mv_minute_ts")) - F.expr("INTERVAL 1 MINUTE"),
-    ),
-    "hourly_weight": (
-        lambda s: I.hourly_reports(s.ranked(), s.n).select("account_id", "hour_end", "hourly_top_n_weight"),
-        lambda: F.col("hour_end"),
-    ),
-    "hourly_market_value": (
-        lambda s: I.hourly_reports(s.ranked(), s.n).select("account_id", "hour_end", "hourly_market_value"),
-        lambda: F.col("hour_end"),
-    ),
-}
+    )
+    opening = tables.opening_positions(spark, data_dir).where("account_id IS NOT NULL AND instrument_id IS NOT NULL")
+    opening = opening.select("instrument_id", _bucket("account_id", ACCOUNT_BUCKETS).alias("bucket"), "account_id", "volume")
+    (opened,) = spark.range(1).select(F.unix_micros(at_time_of_day(session_date, I.OPENING_TIME))).first()
+    return rows.groupBy("instrument_id", "bucket").transformWithStateInPandas(
+        ValueChanges(opened), VALUATION, "append", "eventTime",
+        initialState=opening.groupBy("instrument_id", "bucket"), eventTimeColumnName="change_ts",
+    )
 
 
-def _max_event(landed: DataFrame):
-    row = landed.agg(F.max("event_ts").alias("m")).first()
-    return row["m"] if row is not None else None
+# ------------------------------------------------------------ minutes and hours
 
 
-def run_intraday_stream(
-    spark: SparkSession,
-    data_dir: str,
-    results: list[str],
-    output: str,
-    session_date: str = I.SESSION_DATE,
-    n: int = I.TOP_N,
-    delay_seconds: int = WATERMARK_DELAY_SECONDS,
-    max_files_per_trigger: int | None = None,
-    input_ended: bool = True,
-) -> None:
-    """Run the stream over the available input; close the open windows if it has ended."""
-    def landed_before(batch_id: int) -> DataFrame:
-        return read_batches(spark, f"{output}/landed", LANDED).where(F.col("batch_id") < batch_id)
-
-    def watermark_of(landed: DataFrame):
-        top = _max_event(landed)
-        return None if top is None else top - timedelta(seconds=delay_seconds)
-
-    def emit(batch_id: int, low, high, target: str) -> None:
-        landed = read_batches(spark, f"{output}/landed", LANDED).where(F.col("batch_id") <= batch_id)
-        state = Landed(spark, data_dir, landed.drop("batch_id"), session_date, n)
-        for name in results:
-            compute, final_time = RESULTS[name]
-            rows = compute(state)
-            t = final_time()
-            if low is not None:
-                rows = rows.where(t > F.lit(low))
-            if high is not None:
-                rows = rows.where(t <= F.lit(high))
-            write_batch(rows, f"{output}/{target}/{name}", batch_id)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("event_ts", parse_time("ts")).persist()
-        write_batch(quarantine(batch.drop("event_ts")), f"{output}/quarantine", batch_id)
-        valid = batch.where(F.col("event_ts").isNotNull())
-        before = watermark_of(landed_before(batch_id))
-        if before is None:
-            kept, late = valid, valid.limit(0)
-        else:
-            kept = valid.where(F.col("event_ts") >= F.lit(before))
-            late = valid.where(F.col("event_ts") < F.lit(before))
-        write_batch(late, f"{output}/late", batch_id)
-        write_batch(kept, f"{output}/landed", batch_id)
-        batch.unpersist()
-        after = watermark_of(landed_before(batch_id + 1))
-        if after is not None:
-            emit(batch_id, before, after, "final")
-
-    query = (
-        _feeds(spark, data_dir, max_files_per_trigger)
-        .writeStream.queryName("intraday_" + "_".join(results))
-        .foreachBatch(process)
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def position_minutes(changes: DataFrame) -> DataFrame:
+    """Stream of finished minutes of every position."""
+    rows = changes.select(
+        F.pmod(F.hash("account_id", "instrument_id"), F.lit(MINUTE_KEYS)).alias("key"),
+        "account_id", F.lit(0).alias("part"), "instrument_id", "change_ts", F.unix_micros("change_ts").alias("at"), "value",
     )
-    run_to_end(query)
-    if not input_ended:
-        return
+    return I.minute_snapshots(rows.groupBy("key").transformWithStateInPandas(FinishedMinutes(), SEGMENT, "append", "eventTime"))
+
+
+def account_frames(changes: DataFrame, n: int = I.TOP_N) -> DataFrame:
+    """Stream of accounts' market values and ``n`` largest positions.
+
+    A row covers the finished minutes from ``first_minute`` to ``last_minute``,
+    in which nothing changes. Every part of an account offers its own ``n``
+    largest positions, so no list of all of an account's positions is built.
+    """
+    own = F.col("part") == _bucket("instrument_id", ACCOUNT_PARTS)
+    parts = changes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1)))).select(
+        F.pmod(F.hash("account_id", "part"), F.lit(MINUTE_KEYS)).alias("key"),
+        "account_id", "part", F.when(own, F.col("instrument_id")).alias("instrument_id"),
+        "change_ts", F.unix_micros("change_ts").alias("at"), F.when(own, F.col("value")).alias("value"),
+    )
+    offered = parts.groupBy("key").transformWithStateInPandas(
+        FinishedMinutes(n), FRAME, "append", "eventTime", eventTimeColumnName="closed_at"
+    )
+    # Ascending order puts the largest value first, missing values last and equal values by instrument.
+    entry = F.struct(F.col("value").isNull().alias("unpriced"), (-F.col("value")).alias("order"), "instrument_id", "value")
+    return offered.groupBy("account_id", "closed_at", "first_minute", "last_minute").agg(
+        F.sum("part_value").alias("market_value"),
+        F.sum("part_priced").alias("priced_positions"),
+        F.slice(F.sort_array(F.collect_list(entry)), 1, n).alias("top"),
+    )
+
+
+def account_minutes(frames: DataFrame) -> DataFrame:
+    """One row per account and minute label, with the largest positions as an array."""
+    shift = I.interval_minutes(I.LABEL_SHIFT)
+    minutes = I.expand_minutes(frames.drop("closed_at"), "first_minute", "last_minute", "minute")
+    return minutes.select("account_id", (F.col("minute") + shift).alias("minute_ts"), "market_value", "priced_positions", "top")
+
+
+def hourly_reports(frames: DataFrame) -> DataFrame:
+    """Stream of finished hours: average weight of the largest positions and summed market value.
+
+    Weights travel as sum and count, so every weight counts once however the
+    number of positions changes. Labels are a minute ahead of the snapshots and
+    ``closed_at`` a millisecond behind them, hence the window's offset.
+    """
+    minutes = (F.unix_micros("last_minute") - F.unix_micros("first_minute")) / F.lit(60_000_000) + 1
+    weights = F.transform("top", lambda p: F.try_divide(p["value"], F.col("market_value")))
+    known = F.filter(weights, lambda w: w.isNotNull())
+    frames = frames.select(
+        "account_id", "closed_at",
+        (F.col("market_value") * minutes).alias("value"),
+        (F.aggregate(known, F.lit(0.0), lambda a, w: a + w) * minutes).alias("weight"),
+        (F.size(known) * minutes).alias("weights"),
+    )
+    hour = F.window("closed_at", f"{I.REPORT_MINUTES} minutes", startTime=f"{I.REPORT_MINUTES - 2} minutes")
+    return frames.groupBy("account_id", hour).agg(
+        F.sum("weight").alias("weight"), F.sum("weights").alias("weights"), F.sum("value").alias("hourly_market_value")
+    ).select(
+        "account_id",
+        (F.col("window.end") + I.interval_minutes(2)).alias("hour_end"),
+        safe_ratio("weight", "weights").alias("hourly_top_n_weight"),
+        "hourly_market_value",
+    )
+
 
-    landed = read_batches(spark, f"{output}/landed", LANDED)
-    last_row = landed.agg(F.max("batch_id").alias("b")).first()
-    if last_row is None or last_row["b"] is None:
-        return
-    last = int(last_row["b"])
-    emit(last, watermark_of(landed), None, CLOSING)
+# ------------------------------------------------------------ runs
 
 
-def result_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
-    """Schema of one result (analysis only, nothing runs)."""
-    empty = spark.createDataFrame([], LANDED)
-    return RESULTS[name][0](Landed(spark, data_dir, empty, I.SESSION_DATE, I.TOP_N)).schema
+@contextmanager
+def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings that a query takes over when it starts."""
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def read_result(spark: SparkSession, data_dir: str, output: str, name: str) -> DataFrame:
-    """Final rows of one result: every micro-batch's part plus the newest closing part."""
-    schema = result_schema(spark, data_dir, name)
-    final = read_batches(spark, f"{output}/final/{name}", schema)
-    closing = read_batches(spark, f"{output}/{CLOSING}/{name}", schema)
-    newest = read_batches(spark, f"{output}/landed", LANDED).agg(F.max("batch_id").alias("b"))
-    closing = closing.join(newest, closing["batch_id"] == newest["b"], "left_semi")
-    return final.unionByName(closing).drop("batch_id")
+def run_stream(stream: DataFrame, output: str, sinks: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Process the available input and write each micro-batch to all ``sinks``.
+
+    A micro-batch is computed once and kept while its sinks are written. The
+    rows that Spark dropped as late are counted in the table ``late``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        for name, shaped in sinks.items():
+            write_batch(shaped(batch), f"{output}/{name}", batch_id)
+        batch.unpersist()
+
+    spark = stream.sparkSession
+    with _settings(spark, STATE_STORE):
+        query = (
+            stream.writeStream.queryName("intraday_" + "_".join(sinks))
+            .foreachBatch(write)
+            .outputMode("append")
+            .option("checkpointLocation", f"{output}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    run_to_end(query)
+    for progress in query.recentProgress:
+        late = sum(step["numRowsDroppedByWatermark"] for step in progress["stateOperators"])
+        if late:
+            write_batch(spark.createDataFrame([(late,)], LATE), f"{output}/late", progress["batchId"])
+
+
+LATE = T.StructType([T.StructField("dropped", T.LongType())])
 
 
 def late_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Rows dropped as late, with the micro-batch that dropped them."""
-    return read_batches(spark, f"{output}/late", LANDED)
+    """Number of rows dropped as late per micro-batch that dropped any."""
+    return read_batches(spark, f"{output}/late", LATE)
 
 
-def _run(spark, data_dir, name, results, output, session_date, max_files_per_trigger, input_ended):
-    output = output or stream_output(spark, name, data_dir)
-    run_intraday_stream(
-        spark, data_dir, results, output, session_date, max_files_per_trigger=max_files_per_trigger, input_ended=input_ended
-    )
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    plan: Callable[[DataFrame], DataFrame],
+    sinks: dict[str, Callable[[DataFrame], DataFrame]],
+    session_date: str,
+    output: str | None,
+    max_files_per_trigger: int | None,
+    input_ended: bool,
+) -> str:
+    output = output or stream_output(spark, name, data_dir, session_date)
+    spark.createDataFrame([], HEARTBEAT).write.mode("append").parquet(f"{output}/heartbeats")
+    stream = plan(valued_changes(spark, data_dir, output, session_date, max_files_per_trigger))
+    run_stream(stream, output, sinks)
+    if input_ended:
+        heartbeat(spark, output, END_OF_INPUT)
+        run_stream(stream, output, sinks)
     return output
 
 
+def _read(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
+    return read_batches(spark, f"{output}/{name}", T.StructType.fromDDL(schema)).drop("batch_id")
+
+
+SNAPSHOT = "account_id int, instrument_id string, snapshot_time timestamp, snapshot_value double"
+MARKET_VALUE = "account_id int, minute_ts timestamp, market_value double, priced_positions long"
+TOP = "account_id int, minute_ts timestamp, top array<struct<instrument_id: string, value: double>>"
+WEIGHT = "account_id int, hour_end timestamp, hourly_top_n_weight double"
+VALUE = "account_id int, hour_end timestamp, hourly_market_value double"
+
+
+def _columns(schema: str) -> Callable[[DataFrame], DataFrame]:
+    wanted = T.StructType.fromDDL(schema)
+    return lambda rows: rows.select(*[F.col(f.name).cast(f.dataType) for f in wanted])
+
+
+def _top(minutes: DataFrame) -> DataFrame:
+    top = F.transform("top", lambda p: F.struct(p["instrument_id"].alias("instrument_id"), p["value"].alias("value")))
+    return minutes.select("account_id", "minute_ts", top.alias("top"))
+
+
+def _ranked(rows: DataFrame, *before: str) -> DataFrame:
+    """A row per position of ``top``, ranked from 1."""
+    return rows.select("*", F.posexplode("top").alias("place", "position")).select(
+        *before, (F.col("place") + 1).alias("rank"), "position.instrument_id", F.col("position.value").alias("snapshot_value")
+    )
+
+
 def stream_asof_valuation_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
-    out = _run(spark, data_dir, "asof_valuation", ["asof_valuation"], output, session_date, max_files_per_trigger, input_ended)
-    return read_result(spark, data_dir, out, "asof_valuation")
+    """Every position change at the newest quote at or before it."""
+    output = _run(
+        spark, data_dir, "asof_valuation", lambda changes: changes, {"valuations": _columns(VALUATION)},
+        session_date, output, max_files_per_trigger, input_ended,
+    )
+    return _read(spark, output, "valuations", VALUATION)
 
 
 def stream_minute_snapshots_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
-    out = _run(spark, data_dir, "minute_snapshots", ["minute_snapshots"], output, session_date, max_files_per_trigger, input_ended)
-    return read_result(spark, data_dir, out, "minute_snapshots")
+    """Every position's value at every finished minute."""
+    output = _run(
+        spark, data_dir, "minute_snapshots", position_minutes, {"snapshots": _columns(SNAPSHOT)},
+        session_date, output, max_files_per_trigger, input_ended,
+    )
+    return _read(spark, output, "snapshots", SNAPSHOT)
 
 
 def stream_minute_market_value_job(
     spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True
 ):
-    out = _run(
-        spark, data_dir, "minute_market_value", ["minute_market_value"], output, session_date, max_files_per_trigger, input_ended
+    """Every account's market value at every finished minute."""
+    output = _run(
+        spark, data_dir, "minute_market_value", account_frames,
+        {"market_value": lambda frames: _columns(MARKET_VALUE)(account_minutes(frames))},
+        session_date, output, max_files_per_trigger, input_ended,
     )
-    return read_result(spark, data_dir, out, "minute_market_value")
+    return _read(spark, output, "market_value", MARKET_VALUE)
 
 
 def stream_minute_top_positions_job(
     spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True
 ):
-    out = _run(
-        spark, data_dir, "minute_top_positions", ["minute_top_positions"], output, session_date, max_files_per_trigger, input_ended
+    """Every account's largest positions at every finished minute."""
+    output = _run(
+        spark, data_dir, "minute_top_positions", account_frames, {"top": lambda frames: _top(account_minutes(frames))},
+        session_date, output, max_files_per_trigger, input_ended,
+    )
+    return _ranked(_read(spark, output, "top", TOP), "account_id", "minute_ts")
+
+
+def stream_interval_join_job(
+    spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True, tolerance_seconds=1
+):
+    """Largest positions joined to the account's market values within the tolerance.
+
+    The intraday stream writes both sides; a second stream reads them as they
+    grow. Its join keeps a row only until the watermark has left its range.
+    """
+    output = output or stream_output(spark, "interval_join", data_dir, session_date, tolerance_seconds)
+    _run(
+        spark, data_dir, "interval_join", account_frames,
+        {
+            "top": lambda frames: _top(account_minutes(frames)),
+            "market_value": lambda frames: _columns(MARKET_VALUE)(account_minutes(frames)),
+        },
+        session_date, output, max_files_per_trigger, input_ended,
+    )
+    side = lambda name, schema: spark.readStream.schema(schema).parquet(f"{output}/{name}").withWatermark("minute_ts", WATERMARK_DELAY)
+    top = side("top", TOP).withColumnRenamed("minute_ts", "top_minute_ts")
+    value = side("market_value", MARKET_VALUE).select("account_id", F.col("minute_ts").alias("mv_minute_ts"), "market_value")
+    joined = interval_join(top, value, ["account_id"], "top_minute_ts", "mv_minute_ts", tolerance_seconds)
+    run_stream(joined, f"{output}/joined", {"pairs": lambda pairs: pairs})
+    pairs = read_batches(spark, f"{output}/joined/pairs", joined.schema)
+    return _ranked(pairs, "account_id", "top_minute_ts", "mv_minute_ts", "market_value").select(
+        "account_id", "top_minute_ts", "rank", "instrument_id", "snapshot_value", "mv_minute_ts", "market_value"
     )
-    return read_result(spark, data_dir, out, "minute_top_positions")
 
 
-def stream_interval_join_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
-    out = _run(spark, data_dir, "interval_join", ["interval_join"], output, session_date, max_files_per_trigger, input_ended)
-    return read_result(spark, data_dir, out, "interval_join")
+def _hours(spark, data_dir, name, sinks, session_date, output, max_files_per_trigger, input_ended):
+    return _run(
+        spark, data_dir, name, lambda changes: hourly_reports(account_frames(changes)),
+        {sink: _columns(schema) for sink, schema in sinks.items()}, session_date, output, max_files_per_trigger, input_ended,
+    )
 
 
 def stream_hourly_metrics_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
     """Both hourly metrics from one query, written to two sinks."""
-    out = _run(
-        spark, data_dir, "hourly_metrics", ["hourly_weight", "hourly_market_value"],
-        output, session_date, max_files_per_trigger, input_ended,
-    )
-    weight = read_result(spark, data_dir, out, "hourly_weight")
-    value = read_result(spark, data_dir, out, "hourly_market_value")
+    sinks = {"hourly_weight": WEIGHT, "hourly_market_value": VALUE}
+    output = _hours(spark, data_dir, "hourly_metrics", sinks, session_date, output, max_files_per_trigger, input_ended)
+    weight, value = (_read(spark, output, sink, schema) for sink, schema in sinks.items())
     return value.join(weight, on=["account_id", "hour_end"], how="full_outer").select(
         "account_id", "hour_end", "hourly_top_n_weight", "hourly_market_value"
     )
 
 
 def stream_hourly_weight_job(spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True):
-    out = _run(spark, data_dir, "hourly_weight", ["hourly_weight"], output, session_date, max_files_per_trigger, input_ended)
-    return read_result(spark, data_dir, out, "hourly_weight")
+    """Hourly average weight of each account's largest positions."""
+    sinks = {"hourly_weight": WEIGHT}
+    output = _hours(spark, data_dir, "hourly_weight", sinks, session_date, output, max_files_per_trigger, input_ended)
+    return _read(spark, output, "hourly_weight", WEIGHT)
 
 
 def stream_hourly_market_value_job(
     spark, data_dir, session_date=I.SESSION_DATE, output=None, max_files_per_trigger=None, input_ended=True
 ):
-    out = _run(
-        spark, data_dir, "hourly_market_value", ["hourly_market_value"], output, session_date, max_files_per_trigger, input_ended
-    )
-    return read_result(spark, data_dir, out, "hourly_market_value")
+    """Hourly sum of each account's market values per minute."""
+    sinks = {"hourly_market_value": VALUE}
+    output = _hours(spark, data_dir, "hourly_market_value", sinks, session_date, output, max_files_per_trigger, input_ended)
+    return _read(spark, output, "hourly_market_value", VALUE)

@@ -74,7 +74,7 @@ def stream_net_positions_job(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    output = output or stream_output(spark, "net_positions", data_dir)
+    output = output or stream_output(spark, "net_positions", data_dir, session_date)
     opening = _opening_movements(read_stream(spark, data_dir, "opening_positions"), session_date)
     trades = _trade_movements(read_stream(spark, data_dir, "trades", max_files_per_trigger))
     running = opening.unionByName(trades).groupBy("account_id", "instrument_id").agg(
@@ -182,7 +182,7 @@ def current_positions_upsert_job(
     micro-batch N reads the newest version below N and writes version N;
     a replay of N overwrites version N from the same base.
     """
-    table = output or stream_output(spark, "current_positions", data_dir)
+    table = output or stream_output(spark, "current_positions", data_dir, session_date)
     if -1 not in _versions(spark, table):
         opening = position_movements(tables.opening_positions(spark, data_dir), tables.trades(spark, data_dir).limit(0), session_date)
         net_positions(opening).write.mode("overwrite").parquet(f"{table}/v=-1")
