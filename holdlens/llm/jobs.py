@@ -1,4 +1,5 @@
-"""Jobs over the tables ``documents``, ``labels``, ``embeddings`` and ``pages``.
+"""Jobs over the tables ``documents``, ``labels``, ``embeddings``, ``pages``,
+``benchmark`` and ``conversations``.
 
 Each job applies one operator to its whole table and reports a row per input
 row, with digests where the operator's own results are texts, ids or files.
@@ -6,10 +7,11 @@ row, with digests where the operator's own results are texts, ids or files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdlens.llm import byte_bpe, minhash_dedup, packing, quality, suffix_tree, token_files, topk, toxicity, vector_dedup, warc
+from holdlens.llm import byte_bpe, licenses, minhash_dedup, packing, prefix_trie, quality, ranked_search, suffix_tree
+from holdlens.llm import token_files, topk, toxicity, vector_dedup, warc
 from holdlens.llm.encoding import tokenizer_file
 from holdlens.llm.tables import Scratch
 
@@ -119,3 +121,58 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"), "found.evidence"
     )
+
+
+def license_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    found = ranked_search.ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=50)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def branched_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations that begin with the same turns as their family's first one.
+
+    Ids are in families of five. Of each conversation the first 0 to 8 turns, a
+    number fixed by its id, give way to those of the family's first (to all of
+    them if it has fewer, to none if it doesn't exist). Turns are in order of
+    ``turn``, null first, then of role and text; a null role or text is empty.
+    Returns ``member``, the id, and ``items``, the turns as hashes and sizes,
+    for every id that isn't null. Other columns are ignored.
+    """
+    empty = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
+    turns = turns.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("member"), "turn", empty("role"), empty("text"))
+    place = F.row_number().over(Window.partitionBy("member").orderBy(F.col("turn").asc_nulls_first(), "role", "text"))
+    turns = turns.select(
+        "member",
+        place.alias("place"),
+        F.xxhash64("role", "text").alias("hash1"),
+        F.xxhash64("text", "role", F.lit(1)).alias("hash2"),
+        F.octet_length("text").cast("long").alias("size"),
+    )
+    replaced = fold(9, "member")
+    ids = turns.where("place = 1").select("member")
+    lent = turns.where("member % 5 = 0 AND place <= 8").withColumn("member", F.explode(F.sequence("member", F.col("member") + 4)))
+    lent = lent.where(F.col("place") <= replaced).join(ids, "member", "left_semi")
+    rows = turns.where(F.col("place") > replaced).unionByName(lent).unionByName(ids, allowMissingColumns=True)
+    turn = F.when(F.col("place").isNotNull(), F.struct("place", "hash1", "hash2", "size"))
+    return rows.groupBy("member").agg(F.sort_array(F.collect_list(turn)).alias("items"))
+
+
+def conversation_trie_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the branched conversations, with what follows it."""
+    found = prefix_trie.prefix_trie(branched_conversations(table(spark, data_dir, "conversations")))
+    return found.select(
+        F.col("member").alias("conv_id"),
+        F.col("depth").cast("long").alias("depth"),
+        F.col("parent_member").alias("parent_conv_id"),
+        F.col("n_members").alias("n_convs"),
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.col("ends").alias("ends_sha256"),
+    )
