@@ -7,9 +7,10 @@ no task has to hold a whole key (a widely quoted instrument) at once:
 
 1. Left and right rows are tagged and unioned; a window partitioned by
    ``(key, bucket)`` and ordered by time carries the newest right row forward
-   (``last(..., ignorenulls)``). Right rows are first semi-joined to the
+   (``last(..., ignorenulls)``). Right rows are first joined to the
    buckets that hold left rows, so quotes in buckets nobody asks about are
-   never sorted.
+   never sorted. Columns named in ``spread`` split the left rows of a bucket
+   further; each part that exists gets its own copy of the bucket's right rows.
 2. Left rows whose bucket has no earlier right row take the carry-in: the
    newest right row of an earlier bucket. Per ``(key, bucket)`` the last right
    row is a partial (map-side) aggregate, and a running ``last`` over that
@@ -42,6 +43,7 @@ def asof_join(
     right_order: Sequence[str] = (),
     strict: bool = False,
     bucket: str = "hour",
+    spread: Sequence[str] = (),
     result: str = "asof",
 ) -> DataFrame:
     """Left join each ``left`` row to the newest matching ``right`` row.
@@ -53,9 +55,10 @@ def asof_join(
     kept: only the absence of a row gives a NULL struct.
 
     ``bucket`` is a ``date_trunc`` unit that bounds the rows of one key a
-    window task sorts at once.
+    window task sorts at once. ``spread`` names columns of ``left`` that share
+    a hot key out among tasks; they aren't null and don't affect the matches.
     """
-    by = list(by)
+    by, spread = list(by), list(spread)
     right_cols = list(right_cols)
     right_order = list(right_order)
 
@@ -76,7 +79,7 @@ def asof_join(
         r_payload.alias("__r"),
     )
     left_keyed = left.select(
-        *[F.col(k) for k in by],
+        *[F.col(k) for k in by + spread],
         F.col(left_time).alias("__t"),
         F.date_trunc(bucket, F.col(left_time)).alias("__b"),
         l_payload.alias("__l"),
@@ -87,29 +90,29 @@ def asof_join(
     l_type = left_keyed.schema["__l"].dataType
 
     # Buckets that hold left rows: the only ones whose right rows matter in step 1.
-    left_buckets = left_keyed.select(*by, "__b").distinct()
+    left_buckets = left_keyed.select(*by, *spread, "__b").distinct()
 
     # Step 1: newest right row within the same bucket.
     # Ordering side: non-strict puts right rows first on equal time, strict last.
     right_side, left_side = (1, 0) if strict else (0, 1)
     rows = left_keyed.select(
-        *by, "__t", "__b", F.lit(left_side).alias("__side"),
+        *by, *spread, "__t", "__b", F.lit(left_side).alias("__side"),
         _null_of(o_type).alias("__o"), F.col("__l"), _null_of(r_type).alias("__r"),
     ).unionByName(
-        right_keyed.join(left_buckets, on=[*by, "__b"], how="left_semi").select(
-            *by, "__t", "__b", F.lit(right_side).alias("__side"),
+        right_keyed.join(left_buckets, on=[*by, "__b"]).select(
+            *by, *spread, "__t", "__b", F.lit(right_side).alias("__side"),
             F.col("__o"), _null_of(l_type).alias("__l"), F.col("__r"),
         )
     )
     w = (
-        Window.partitionBy(*by, "__b")
+        Window.partitionBy(*by, *spread, "__b")
         .orderBy("__t", "__side", "__o")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_bucket = (
         rows.withColumn("__m", F.last("__r", ignorenulls=True).over(w))
         .where(F.col("__side") == left_side)
-        .select(*by, "__b", "__l", "__m")
+        .select(*by, *spread, "__b", "__l", "__m")
     )
 
     # Step 2: newest right row of an earlier bucket, per (key, bucket) with left rows.
@@ -117,8 +120,9 @@ def asof_join(
         F.max(F.struct(F.col("__t"), F.col("__o"), F.col("__r"))).alias("__last")
     )
     last_type = bucket_last.schema["__last"].dataType
-    bucket_rows = bucket_last.select(*by, "__b", F.lit(1).alias("__side"), "__last").unionByName(
-        left_buckets.select(*by, "__b", F.lit(0).alias("__side"), _null_of(last_type).alias("__last"))
+    no_part = [_null_of(left.schema[c].dataType).alias(c) for c in spread]
+    bucket_rows = bucket_last.select(*by, *no_part, "__b", F.lit(1).alias("__side"), "__last").unionByName(
+        left_buckets.select(*by, *spread, "__b", F.lit(0).alias("__side"), _null_of(last_type).alias("__last"))
     )
     wb = (
         Window.partitionBy(*by)
@@ -128,11 +132,11 @@ def asof_join(
     carry = (
         bucket_rows.withColumn("__c", F.last("__last", ignorenulls=True).over(wb))
         .where(F.col("__side") == 0)
-        .select(*by, "__b", F.col("__c.__r").alias("__c"))
+        .select(*by, *spread, "__b", F.col("__c.__r").alias("__c"))
     )
 
-    joined = in_bucket.join(carry, on=[*by, "__b"], how="left")
+    joined = in_bucket.join(carry, on=[*by, *spread, "__b"], how="left")
     return joined.select(
-        *[F.col(f"__l.{c}").alias(c) for c in l_cols],
+        *[F.col(f"__l.{c}").alias(c) for c in l_cols if c not in spread],
         F.coalesce(F.col("__m"), F.col("__c")).alias(result),
     )

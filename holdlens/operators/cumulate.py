@@ -117,39 +117,46 @@ def frames(
     group: Sequence[str],
     first: str,
     last: str,
+    member: str,
+    size_minutes: int,
+    window_end: str = "window_end",
+    part: str = "part",
+    parts: int = 4,
     frame_start: str = "frame_start",
     frame_minutes: str = "frame_minutes",
 ) -> DataFrame:
     """Split ``group`` (an account and one window) into frames.
 
     A frame starts at every piece start and after every piece end; within a
-    frame the set of active pieces and their values is constant. Returns
-    one row per active piece and frame it overlaps, with ``frame_start`` and
-    ``frame_minutes`` (the frame's length). Boundaries per group are bounded
-    by the window's minutes, so the boundary set stays small.
-
-    ``pieces`` should already be hash partitioned by ``group``; every step
-    here then runs without another shuffle.
+    frame the set of active pieces and their values is constant. Returns one
+    row per active piece and frame it overlaps, with ``frame_start`` and
+    ``frame_minutes`` (the frame's length).
+
+    The pieces of a group are dealt to ``parts`` parts by ``member``, so that a
+    very large account is spread over tasks. A piece that starts or ends inside
+    the window also goes to the other parts, where it only sets a border: all
+    parts then have the same frames, and their results can be added up.
     """
-    group = list(group)
-    bounds = pieces.groupBy(*group).agg(
-        F.array_sort(
-            F.array_union(
-                F.collect_set(F.col(first)), F.collect_set(F.col(last) + one_minute())
-            )
-        ).alias("__bounds")
+    own = F.pmod(F.hash(member), F.lit(parts))
+    opens = F.col(first) > F.col(window_end) - interval_minutes(size_minutes)
+    closes = F.col(last) < F.col(window_end) - one_minute()
+    dealt = pieces.withColumn("__own", own).withColumn(
+        part, F.explode(F.when(opens | closes, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array("__own")))
     )
-    # Each boundary with the next one: frame [b_i, b_{i+1}).
-    frame_list = F.expr(
-        "transform(slice(__bounds, 1, size(__bounds) - 1), "
-        "(b, i) -> named_struct('start', b, 'end', __bounds[i + 1]))"
+    w = Window.partitionBy(*group, part)
+    # Borders are minutes of one window, so the set stays small however many pieces there are.
+    borders = F.array_sort(
+        F.array_union(F.collect_set(F.col(first)).over(w), F.collect_set(F.col(last) + one_minute()).over(w))
     )
-    joined = pieces.join(bounds, on=group, how="inner")
-    inside = F.filter(
-        frame_list, lambda f: (f["start"] >= F.col(first)) & (f["start"] <= F.col(last))
+    # Each border with the next one: frame [b_i, b_{i+1}).
+    frame_list = F.expr(
+        "transform(slice(__borders, 1, size(__borders) - 1), "
+        "(b, i) -> named_struct('start', b, 'end', __borders[i + 1]))"
     )
-    out = joined.withColumn("__f", F.explode(inside)).drop("__bounds")
+    inside = F.filter(frame_list, lambda f: (f["start"] >= F.col(first)) & (f["start"] <= F.col(last)))
+    held = dealt.withColumn("__borders", borders).where(F.col(part) == F.col("__own"))
+    out = held.withColumn("__f", F.explode(inside))
     return out.withColumn(frame_start, F.col("__f.start")).withColumn(
         frame_minutes,
         ((F.unix_micros(F.col("__f.end")) - F.unix_micros(F.col("__f.start"))) / F.lit(60_000_000)).cast("long"),
-    ).drop("__f", first, last)
+    ).drop("__f", "__borders", "__own", first, last)

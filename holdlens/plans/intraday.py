@@ -36,6 +36,8 @@ SESSION_DATE = "2026-03-02"
 OPENING_TIME = "09:30:00"
 TOP_N = 10
 REPORT_MINUTES = 60
+# Tasks that may share the position changes of one instrument and minute.
+ACCOUNT_BUCKETS = 8
 # Minutes added to a snapshot time to get the report time: the snapshot of
 # minute T is labelled T + 1 minute, and the aligned report reads T itself
 # against windows (H - 60, H], i.e. T - 1 minute against [H - 60, H).
@@ -118,18 +120,21 @@ def asof_valuation(history: DataFrame, quotes: DataFrame) -> DataFrame:
     """Value each position change at the newest quote at or before it.
 
     ``quotes`` are raw quotes; only valid times count and the day folder is
-    ignored. A tie on time goes to the higher seq. Later quotes never
-    revalue an earlier change.
+    ignored. A tie on time goes to the higher seq. Later quotes never revalue
+    an earlier change. The changes of a widely held instrument are spread over
+    tasks by minute and account.
     """
     valid = tables.valid_quotes(quotes).select("instrument_id", "ts", "seq", "last_price")
     matched = asof_join(
-        history,
+        history.withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS))),
         valid,
         by=["instrument_id"],
         left_time="change_ts",
         right_time="ts",
         right_cols=["last_price"],
         right_order=["seq"],
+        bucket="minute",
+        spread=["bucket"],
     )
     price = F.col("asof.last_price")
     return matched.select(
@@ -170,11 +175,11 @@ def report_frames(
 ) -> DataFrame:
     """Frames of each account per report window.
 
-    Segments move to report time (snapshot minute + ``shift_minutes``), are
-    cut at window borders and hash partitioned by (account, window_end);
-    frames, per-frame ranks and sums and the window aggregate then all run
-    in that one partitioning. Columns: account_id, window_end,
-    instrument_id, value, frame_start, frame_minutes.
+    Segments move to report time (snapshot minute + ``shift_minutes``) and are
+    cut at window borders. An account's positions are spread over several
+    parts with the same frames, so no task holds a whole account and window.
+    Columns: account_id, window_end, part, instrument_id, value, frame_start,
+    frame_minutes.
     """
     shift = interval_minutes(shift_minutes)
     moved = segments.select(
@@ -184,20 +189,31 @@ def report_frames(
         (F.col("first_minute") + shift).alias("first_minute"),
         (F.col("last_minute") + shift).alias("last_minute"),
     )
-    pieces = window_pieces(moved, "first_minute", "last_minute", window_minutes).repartition(
-        "account_id", "window_end"
-    )
-    return frames(pieces, ["account_id", "window_end"], "first_minute", "last_minute")
+    pieces = window_pieces(moved, "first_minute", "last_minute", window_minutes)
+    return frames(pieces, ["account_id", "window_end"], "first_minute", "last_minute", "instrument_id", window_minutes)
 
 
-def ranked_frames(frame_rows: DataFrame) -> DataFrame:
-    """Frame rows with the frame's market value, priced count and value rank."""
-    frame = Window.partitionBy("account_id", "window_end", "frame_start")
-    ordered = frame.orderBy(F.col("value").desc_nulls_last(), F.col("instrument_id").asc_nulls_last())
-    return (
-        frame_rows.withColumn("market_value", F.sum("value").over(frame))
-        .withColumn("priced_positions", F.count("value").over(frame))
-        .withColumn("rank", F.row_number().over(ordered))
+def ranked_frames(frame_rows: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` largest values of each frame with its market value and priced count.
+
+    Each part of an account first picks its own ``n`` largest and sums its
+    values where it lies; only those rows meet to be ranked over the account.
+    Returns a row per frame and rank.
+    """
+    frame = ["account_id", "window_end", "frame_start", "frame_minutes"]
+    # Ascending order puts the largest value first, missing values last and equal values by instrument.
+    entry = F.struct(F.col("value").isNull().alias("unpriced"), (-F.col("value")).alias("order"), "instrument_id", "value")
+    first = lambda entries: F.slice(F.sort_array(entries), 1, n)
+    offered = frame_rows.groupBy(*frame, "part").agg(
+        F.sum("value").alias("part_value"), F.count("value").alias("part_priced"), first(F.collect_list(entry)).alias("top")
+    )
+    merged = offered.groupBy(*frame).agg(
+        F.sum("part_value").alias("market_value"),
+        F.sum("part_priced").alias("priced_positions"),
+        first(F.flatten(F.collect_list("top"))).alias("top"),
+    )
+    return merged.select(*frame, "market_value", "priced_positions", F.posexplode("top").alias("place", "entry")).select(
+        *frame, "market_value", "priced_positions", (F.col("place") + 1).alias("rank"), "entry.instrument_id", "entry.value"
     )
 
 
@@ -354,8 +370,8 @@ def _segments(spark: SparkSession, data_dir: str, session_date: str = SESSION_DA
     return snapshot_segments(_valuations(spark, data_dir, session_date))
 
 
-def _ranked(spark, data_dir, session_date=SESSION_DATE, shift=LABEL_SHIFT, window=REPORT_MINUTES):
-    return ranked_frames(report_frames(_segments(spark, data_dir, session_date), shift, window))
+def _ranked(spark, data_dir, session_date=SESSION_DATE, n=TOP_N, shift=LABEL_SHIFT, window=REPORT_MINUTES):
+    return ranked_frames(report_frames(_segments(spark, data_dir, session_date), shift, window), n)
 
 
 def position_movements_job(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:
@@ -387,23 +403,23 @@ def minute_market_value_job(spark: SparkSession, data_dir: str, session_date: st
 def minute_top_positions_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N
 ) -> DataFrame:
-    return minute_top_positions(_ranked(spark, data_dir, session_date), n)
+    return minute_top_positions(_ranked(spark, data_dir, session_date, n), n)
 
 
 def instrument_weights_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N
 ) -> DataFrame:
-    return instrument_weights(_ranked(spark, data_dir, session_date), n)
+    return instrument_weights(_ranked(spark, data_dir, session_date, n), n)
 
 
 def minute_concentration_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N
 ) -> DataFrame:
-    return minute_concentration(_ranked(spark, data_dir, session_date), n)
+    return minute_concentration(_ranked(spark, data_dir, session_date, n), n)
 
 
 def hourly_weight_job(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N) -> DataFrame:
-    return hourly_reports(_ranked(spark, data_dir, session_date), n).select(
+    return hourly_reports(_ranked(spark, data_dir, session_date, n), n).select(
         "account_id", "hour_end", "hourly_top_n_weight"
     )
 
@@ -415,13 +431,13 @@ def hourly_market_value_job(spark: SparkSession, data_dir: str, session_date: st
 def hourly_reports_aligned_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N
 ) -> DataFrame:
-    return hourly_reports(_ranked(spark, data_dir, session_date, shift=ALIGNED_SHIFT), n)
+    return hourly_reports(_ranked(spark, data_dir, session_date, n, ALIGNED_SHIFT), n)
 
 
 def hourly_concentration_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N
 ) -> DataFrame:
-    return hourly_concentration(_ranked(spark, data_dir, session_date), n)
+    return hourly_concentration(_ranked(spark, data_dir, session_date, n), n)
 
 
 def hourly_average_market_value_job(
@@ -440,9 +456,9 @@ def interval_join_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N, tolerance_seconds: int = 1
 ) -> DataFrame:
     """Top positions paired with the account's market values within the tolerance."""
-    ranked = _ranked(spark, data_dir, session_date)
+    ranked = _ranked(spark, data_dir, session_date, n)
     top = minute_top_positions(ranked, n).withColumnRenamed("minute_ts", "top_minute_ts")
-    mv = minute_market_value(ranked).select(
+    mv = _frame_minutes(ranked.where(F.col("rank") == 1)).select(
         "account_id", F.col("minute_ts").alias("mv_minute_ts"), "market_value"
     )
     return interval_join(top, mv, ["account_id"], "top_minute_ts", "mv_minute_ts", tolerance_seconds).select(
@@ -452,7 +468,7 @@ def interval_join_job(
 
 def intraday_hourly_reports(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, n: int = TOP_N) -> DataFrame:
     """Hourly weight and market value per account as one DataFrame."""
-    return hourly_reports(_ranked(spark, data_dir, session_date), n)
+    return hourly_reports(_ranked(spark, data_dir, session_date, n), n)
 
 
 def intraday_hourly_reports_job(

@@ -2,6 +2,8 @@
 and plan shape (pushdown, no cartesian products, no Python in batch plans)."""
 
 import os
+import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -95,3 +97,27 @@ def test_day_report_reads_only_its_day(spark):
 def test_daily_top_n_is_limited_before_the_shuffle(spark):
     plan = _plan(daily.daily_report(spark, _small()))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_accounts_and_instruments_are_spread_over_tasks(spark):
+    """Nothing but merged rows is dealt by account and window, or by instrument and time, alone."""
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?", "", _plan(intraday.hourly_weight_job(spark, _small()))))
+    keys = [tuple(k for k in d.split(", ") if not k.isdigit()) for d in dealt]
+    assert ("account_id", "window_end", "part") in keys
+    assert ("instrument_id", "bucket", "__b") in keys
+    assert keys.count(("account_id", "window_end")) == 1
+
+
+def test_valuation_where_one_instrument_has_most_rows(spark):
+    """Rows made up for the test: 300 accounts trade one instrument within two minutes."""
+    at = lambda s: datetime(2026, 3, 2, 10, s // 60, s % 60)
+    changes = [(a, "HOT", at(a % 120), a) for a in range(300)] + [(1, "B", at(5), 7), (2, "C", at(5), 7)]
+    quotes = [("HOT", float(k), str(at(s)), "2026-03-02", k) for k, s in enumerate(sorted([*range(3, 120, 2)] * 3))]
+    quotes.append(("B", 9.0, "2026-02-27 15:00:00", "2026-02-27", 1000))
+    history = spark.createDataFrame(changes, "account_id int, instrument_id string, change_ts timestamp, volume long")
+    found = intraday.asof_valuation(history, spark.createDataFrame(quotes, schemas.QUOTES))
+    expected = set()
+    for account, instrument, ts, volume in changes:
+        before = [(q[2], q[4], q[1]) for q in quotes if q[0] == instrument and q[2] <= str(ts)]
+        expected.add((account, instrument, volume, max(before)[2] if before else None))
+    assert {(r.account_id, r.instrument_id, r.volume, r.price) for r in found.collect()} == expected
