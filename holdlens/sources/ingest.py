@@ -50,7 +50,7 @@ def quotes_ingest_job(spark: SparkSession, data_dir: str, output: str | None = N
     raw = tables.quotes(spark, data_dir)
     write_partitioned(typed_quotes(raw), f"{output}/typed", ["dt"], mode="overwrite_all")
     quarantine(raw).write.mode("overwrite").parquet(f"{output}/quarantine")
-    return spark.read.schema(schemas.TYPED_QUOTES).parquet(f"{output}/typed").select(
+    return tables.with_day_text(spark.read.schema(schemas.TYPED_QUOTES).parquet(f"{output}/typed")).select(
         *[f.name for f in schemas.TYPED_QUOTES.fields]
     )
 
@@ -63,10 +63,11 @@ def land_holdings(delivery: DataFrame, output: str) -> None:
 def holdings_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land daily holdings partitioned by dt; a redelivered day replaces its folder.
 
-    Rows pass unchanged (no validation); rerunning gives the same table.
+    Rows pass unchanged (no validation); rerunning gives the same table. Days
+    of earlier deliveries stay in it; the delivered days are returned.
     """
     output = output or input_dir(spark, "landing/holdings", data_dir)
-    land_holdings(tables.holdings(spark, data_dir), output)
-    return spark.read.schema(schemas.HOLDINGS).parquet(output).select(
-        *[f.name for f in schemas.HOLDINGS.fields]
-    )
+    delivery = tables.holdings(spark, data_dir)
+    land_holdings(delivery, output)
+    landed = tables.with_day_text(spark.read.schema(schemas.HOLDINGS).parquet(output))
+    return landed.join(delivery.select("dt").distinct(), "dt", "left_semi").select(*schemas.HOLDINGS.fieldNames())

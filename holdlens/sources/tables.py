@@ -9,6 +9,7 @@ pushed into the scan by Catalyst.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(table_path(data_dir, name))
 
 
+def with_day_text(df: DataFrame) -> DataFrame:
+    """``dt`` as it was written: Spark reads the folder of an empty text as NULL, and a day is never NULL."""
+    return df.withColumn("dt", F.when(F.col("dt").isNotNull(), F.col("dt")).otherwise(""))
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, partitioned: bool = False) -> DataFrame:
     """Read a headerless CSV delivery of a raw table with its declared schema.
 
@@ -40,12 +46,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str, partitioned: bool
         multiLine="true",
         lineSep="\n",
         escape='"',
-        # Spark takes a text equal to this for NULL; left empty, it would be empty text.
-        nullValue="\0",
+        # Spark takes a text equal to this for NULL, so it is one that no delivery can hold;
+        # left empty, a missing field would be empty text.
+        nullValue=uuid.uuid4().hex,
     )
-    if not partitioned:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.csv(path).select(*schemas.RAW[name].names)
+    if partitioned:
+        return with_day_text(reader.csv(path)).select(*schemas.RAW[name].names)
+    return reader.option("recursiveFileLookup", "true").csv(path).select(*schemas.RAW[name].names)
 
 
 def opening_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,9 @@ def test_csv_export_round_trip(spark, tmp_path):
 
 def test_feeds_survive_csv(spark, tmp_path):
     """The odd texts are made up for the test."""
-    odd = ["", None, " ", "x ", " x", "a,b", 'say "hi"', '"', "back\\", "\\N", "\\", 'x\\"', "two\nlines", "cr\r", "crlf\r\nend", "#x", "日本 é", "NULL"]
+    odd = ["", None, " ", "x ", " x", "a,b", 'say "hi"', '"', "back\\", "\\N", "\\", 'x\\"', "two\nlines", "cr\r", "crlf\r\nend", "#x", "日本 é", "NULL", "\0"]
     trades = [(None if k % 3 else k, a, b, a, b, 0.1 * k, k, a) for k, a in enumerate(odd) for b in odd]
-    quotes = [(a, 1 / (k + 1), a, "2026-03-0%d" % (k % 3 + 2), k) for k, a in enumerate(odd)] * 2
+    quotes = [(a, 1 / (k + 1), a, "2026-03-0%d" % (k % 3 + 2) if k else "", k) for k, a in enumerate(odd)] * 2
     data = str(tmp_path / "in")
     spark.createDataFrame(trades, schemas.TRADES).write.parquet(f"{data}/trades.parquet")
     spark.createDataFrame(quotes, schemas.QUOTES).write.parquet(f"{data}/quotes.parquet")
@@ -69,7 +69,20 @@ def test_feeds_survive_csv(spark, tmp_path):
             back, given = job(spark, folder), tables.read_table(spark, folder, name)
             assert back.schema == given.schema
             assert back.exceptAll(given).count() == 0 and given.exceptAll(back).count() == 0
-    assert "PartitionFilters: [isnotnull(dt" in back.where("dt = '2026-03-03'")._jdf.queryExecution().toString()
+    plan = back.where("dt = '2026-03-03'")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*2026-03-03", plan)
+
+
+def test_exports_and_landings_return_what_was_delivered(spark, tmp_path):
+    out = str(tmp_path / "csv")
+    data = write_tables(spark, str(tmp_path / "in"), opening_positions=INTRADAY_OPENING, holdings=[(1, "A", "Long", 5, "")])
+    for day in ("2026-02-27", "2026-03-02"):
+        found = exports.report_csv_export_job(spark, data, session_date=day, output=out)
+        assert found.count() > 0 and found.where(F.col("hour_end") < day).count() == 0
+    landed = str(tmp_path / "landed")
+    assert [r.dt for r in ingest.holdings_ingest_job(spark, data, output=landed).collect()] == [""]
+    later = write_tables(spark, str(tmp_path / "later"), holdings=[(1, "A", "Long", 6, "2026-03-03")])
+    assert [r.dt for r in ingest.holdings_ingest_job(spark, later, output=landed).collect()] == ["2026-03-03"]
 
 
 def _plan(df):
