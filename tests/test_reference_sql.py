@@ -8,6 +8,7 @@ import pytest
 from holdlens.plans import daily, daily_sql, exports, exports_sql, intraday, intraday_sql
 from holdlens.plans import quality, quality_sql, reconcile, reconcile_sql
 from holdlens.sources import ingest, ingest_sql
+from holdlens.streaming import positions, positions_sql, scans
 from tests.conftest import data_root
 from tests.helpers import compare_with_sql
 
@@ -57,6 +58,9 @@ CASES = {
     "position_reconciliation": (reconcile.position_reconciliation_job, reconcile_sql.POSITION_RECONCILIATION_SQL),
     "daily_intraday_crosscheck": (reconcile.daily_intraday_crosscheck_job, reconcile_sql.DAILY_INTRADAY_CROSSCHECK_SQL),
     "feed_quality_report": (quality.feed_quality_report_job, quality_sql.FEED_QUALITY_REPORT_SQL),
+    "quote_lateness": (quality.quote_lateness_job, quality_sql.QUOTE_LATENESS_SQL),
+    "stream_latest_prices": (positions.stream_latest_prices_job, positions_sql.LATEST_QUOTES_SQL),
+    "stream_quotes_scan": (scans.stream_quotes_scan_job, ingest_sql.QUOTES_INGEST_SQL),
     "quotes_ingest": (ingest.quotes_ingest_job, ingest_sql.QUOTES_INGEST_SQL),
     "holdings_ingest": (ingest.holdings_ingest_job, ingest_sql.HOLDINGS_INGEST_SQL),
 }
@@ -95,3 +99,9 @@ def test_trades_ingest(spark):
 def test_report_csv_export(spark):
     d = os.path.join(data_root(), "sf0.001")
     compare_with_sql(exports.report_csv_export_job(spark, d), d, exports_sql.REPORT_CSV_EXPORT_SQL)
+
+
+def test_quote_lateness_is_carried_between_blocks(spark, monkeypatch):
+    d = os.path.join(data_root(), "sf0.001")
+    monkeypatch.setattr(quality, "BLOCK_MESSAGES", 50)
+    compare_with_sql(quality.quote_lateness_job(spark, d), d, quality_sql.QUOTE_LATENESS_SQL)
