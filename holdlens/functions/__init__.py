@@ -5,9 +5,7 @@ from holdlens.functions.columns import (
     TIME_TEXT_PATTERN,
     at_time_of_day,
     day_start,
-    hour_end_of,
     invalid_time_reason,
-    minute_floor,
     parse_time,
     safe_ratio,
     signed_volume,
@@ -18,9 +16,7 @@ __all__ = [
     "TIME_TEXT_PATTERN",
     "at_time_of_day",
     "day_start",
-    "hour_end_of",
     "invalid_time_reason",
-    "minute_floor",
     "parse_time",
     "safe_ratio",
     "signed_volume",

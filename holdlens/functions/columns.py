@@ -65,25 +65,6 @@ def day_start(ts) -> Column:
     return F.date_trunc("day", _col(ts))
 
 
-def minute_floor(ts) -> Column:
-    """``ts`` truncated to the whole minute."""
-    return F.date_trunc("minute", _col(ts))
-
-
 def at_time_of_day(day: str, time_of_day: str) -> Column:
     """The TIMESTAMP 'day time_of_day', e.g. ('2026-03-02', '09:30:00')."""
     return F.to_timestamp(F.lit(f"{day} {time_of_day}"), TIME_FORMAT)
-
-
-def hour_end_of(ts, minutes: int = 60) -> Column:
-    """End of the tumbling window of ``minutes`` that holds ``ts``.
-
-    Windows are half open, [end - size, end), and aligned to midnight, so
-    the whole-hour windows of a 60 minute report end on whole hours.
-    """
-    ts = _col(ts)
-    start = day_start(ts)
-    offset = F.floor((F.unix_micros(ts) - F.unix_micros(start)) / F.lit(minutes * 60_000_000))
-    return F.timestamp_micros(
-        F.unix_micros(start) + (offset + 1) * F.lit(minutes * 60_000_000)
-    )

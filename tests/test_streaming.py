@@ -4,6 +4,7 @@ import os
 import shutil
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +12,7 @@ from holdlens.plans import intraday
 from holdlens.sources import schemas
 from holdlens.sources.ingest import typed_trades
 from holdlens.streaming import intraday as streaming
-from holdlens.streaming import positions, scans
+from holdlens.streaming import correction, positions, scans
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows
 from tests.samples import write_split
@@ -182,3 +183,17 @@ def test_results_of_other_sessions_are_kept_apart(spark, tmp_path):
         assert [str(r.last_ts.date()) for r in found] == [day]
         found = streaming.stream_asof_valuation_job(spark, folder, session_date=day).collect()
         assert [str(r.change_ts.date()) for r in found] == [day]
+
+
+def test_correction_brings_late_rows_in(spark, ordered_dir, tmp_path):
+    """One fill, made up for the test, arrives days late, after all other rows."""
+    data, out, table = (str(tmp_path / name) for name in ("in", "stream", "table"))
+    shutil.copytree(ordered_dir, data)
+    some = spark.read.parquet(f"{data}/trades.parquet").where("account_id IS NOT NULL AND instrument_id IS NOT NULL").first()
+    fill = _trade(some.account_id, some.instrument_id, 100_000, "2026-03-02 10:00:00")
+    schema = pq.read_schema(f"{data}/trades.parquet/part-0000.parquet")
+    pq.write_table(pa.Table.from_arrays([pa.array([v], f.type) for v, f in zip(fill, schema)], schema=schema), f"{data}/trades.parquet/part-9999.parquet")
+    found = correction.hourly_report_correction_job(spark, data, stream_dir=out, table=table, max_files_per_trigger=1)
+    _alike(found, intraday.intraday_hourly_reports(spark, data))
+    assert [r.dropped for r in streaming.late_rows(spark, out).collect()] == [1]
+    assert spark.read.parquet(f"{table}/actions").where("action <> 'keep'").count() > 0
