@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In
 from pyspark.sql.datasource import InputPartition, StringStartsWith, WriterCommitMessage
 
+from holdlens.llm.tables import probably_in
+
 SCHEMA = (
     "record_id string, record_type string, target_uri string, refers_to string, date string, "
     "payload_digest string, payload_bytes long, payload binary"
@@ -189,7 +191,8 @@ def archive_records(
     payloads of at least ``least_bytes`` bytes, that with the smallest id
     becomes a ``response`` and the others a ``revisit`` that refers to it; all
     others are responses. Record ids are ``urn:record:<id>``. A row that
-    repeats the smallest id is a response too. Other columns are ignored.
+    repeats the smallest id is a response too. Other columns are ignored. An
+    empty table gives no records. Only payloads that may have a copy are shuffled.
     """
     name = lambda c: F.concat(F.lit("urn:record:"), F.col(c).cast("string"))
     payload = F.encode(F.coalesce(F.col(text_column).cast("string"), F.lit("")), "UTF-8")
@@ -197,7 +200,8 @@ def archive_records(
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
     same = pages.where(F.col("payload_bytes") >= least_bytes).groupBy("digest")
     same = same.agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pages = pages.join(same, "digest", "left")
+    maybe_same = probably_in(same.select("digest"), F.col("digest"))
+    pages = pages.where(~maybe_same).unionByName(pages.where(maybe_same).join(same, "digest", "left"), allowMissingColumns=True)
     revisit = F.col("first").isNotNull() & (F.col("id") != F.col("first"))
     return pages.select(
         name("id").alias("record_id"),
