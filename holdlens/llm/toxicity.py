@@ -2,32 +2,42 @@
 
 Texts are compared by the cosine of their TF-IDF vectors over all words of the
 examples. Words that mark toxic examples weigh more, and so do beginnings of
-words that do, so that inflected and composed forms are recognised. Every text
-is compared with every example: common terms by matrix products, the others
-through an inverted index.
+words that do, so that inflected and composed forms are recognised. The examples
+lie in an inverted index with block maxima, written as shards of bounded size.
+A search skips the blocks that cannot hold one of a text's nearest examples, and
+merges the best of all shards.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdlens.llm.tables import Scratch, gathered
+from holdlens.llm.warc import opened
 from holdlens.llm.words import Words, chunks, mixed
 
 SAMPLE_ROWS = 30_000
+SAMPLE_BYTES = 256 << 20
+SHARD_BYTES = 32 << 20
+SHARDS_HELD = 4
+BLOCK = 32
+ROUNDING = 1e-5
 PREFIXES = (4, 5, 6)
 LEAST_GAIN = 12.0
 LEAST_LIFT = 5.0
 NEIGHBOURS = 16
 MARK_WEIGHT = 10.0
-COMMON_SHARE = 0.02
+COMMON_SHARE = 0.08
 TEXTS_AT_ONCE = 64
 CLOSEST = 0.05
 PRIOR_VOTES = 0.5
@@ -62,116 +72,156 @@ class Vocabulary:
         return cells // size, cells % size, times
 
 
+def unit(idf: np.ndarray, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of a text's terms, scaled to length 1."""
+    raw = (1 + np.log(times)) * idf[terms]
+    return (raw / np.sqrt(raw @ raw)).astype(np.float32)
+
+
 @dataclass
-class ExampleIndex:
-    """Examples as unit vectors: an inverted index, and a matrix of the common terms."""
+class Shard:
+    """An inverted index of some examples, which lie in blocks of similar ones.
+
+    Terms that many examples hold are rows of a matrix, with each block's
+    greatest weight of the term beside it. All other terms have postings.
+    """
 
-    vocabulary: Vocabulary
-    idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
     bounds: np.ndarray  # of each term's postings
     examples: np.ndarray
     values: np.ndarray
-    column: np.ndarray  # by term: its column among the common ones, or -1
-    base: float
+    column: np.ndarray  # by term: its row in the matrix, or -1
 
     @cached_property
     def common(self) -> np.ndarray:
-        """Weights by common term and example; each worker makes its own, so they needn't be sent."""
-        matrix = np.zeros((self.column.max(initial=-1) + 1, len(self.ids)), np.float32)
+        """Weights by common term, block and place; made where it is used, not stored."""
+        blocks = -(-len(self.ids) // BLOCK)
+        matrix = np.zeros((self.column.max(initial=-1) + 1, blocks * BLOCK), np.float32)
         for term in np.flatnonzero(self.column >= 0):
             part = slice(self.bounds[term], self.bounds[term + 1])
             matrix[self.column[term], self.examples[part]] = self.values[part]
-        return matrix
-
-    @property
-    def postings(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """By term: examples, weights."""
-        return [(self.examples[a:b], self.values[a:b]) for a, b in zip(self.bounds[:-1], self.bounds[1:])]
-
-    def weights(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
-        raw = (1 + np.log(times)) * self.idf[terms]
-        return raw / np.sqrt(raw @ raw)
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosines of some texts (terms, weights) with all examples."""
-        dense = np.zeros((len(vectors), self.common.shape[0]), np.float32)
-        for row, (terms, weights) in zip(dense, vectors):
-            at = self.column[terms]
-            row[at[at >= 0]] = weights[at >= 0]
-        scores = dense @ self.common
-        for row, (terms, weights) in zip(scores, vectors):
-            rare = self.column[terms] < 0
-            starts = self.bounds[terms[rare]]
-            sizes = self.bounds[terms[rare] + 1] - starts
+        return matrix.reshape(len(matrix), blocks, BLOCK)
+
+    @cached_property
+    def peaks(self) -> np.ndarray:
+        return self.common.max(axis=2, initial=0)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's nearest examples and their cosines, ties included.
+
+        ``vectors`` are terms and weights. Examples whose cosine is below the
+        text's floor may be missing. The postings give the rare terms' part of
+        all cosines, and so a floor. A block is skipped if its greatest common
+        weights lift it to the floor of none of the texts.
+        """
+        dense = np.zeros((len(vectors), len(self.common)), np.float32)
+        partial = np.zeros((len(vectors), self.common.shape[1] * BLOCK), np.float32)
+        for row, part, (terms, weights) in zip(dense, partial, vectors):
+            column = self.column[terms]
+            row[column[column >= 0]] = weights[column >= 0]
+            rare = terms[column < 0]
+            starts = self.bounds[rare]
+            sizes = self.bounds[rare + 1] - starts
             at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            row += np.bincount(self.examples[at], self.values[at] * np.repeat(weights[rare], sizes), len(row)).astype(np.float32)
-        return scores
+            part += np.bincount(self.examples[at], self.values[at] * np.repeat(weights[column < 0], sizes), len(part))
+        if partial.shape[1] > NEIGHBOURS:
+            floors = np.maximum(floors, np.partition(partial, -NEIGHBOURS)[:, -NEIGHBOURS])
+        floors = floors[:, None] - ROUNDING
+        partial = partial.reshape(len(vectors), -1, BLOCK)
+        blocks = np.flatnonzero((partial.max(axis=2) + dense @ self.peaks >= floors).any(axis=0))
+        common = self.common if len(blocks) == self.common.shape[1] else self.common[:, blocks]
+        scores = dense @ common.reshape(len(common), len(blocks) * BLOCK) + partial[:, blocks].reshape(len(vectors), -1)
+        if scores.shape[1] > NEIGHBOURS:
+            floors = np.maximum(floors, np.partition(scores, -NEIGHBOURS)[:, -NEIGHBOURS, None] - ROUNDING)
+        for row, found in zip(scores, (scores >= floors) & (scores > 0)):
+            at = np.flatnonzero(found)
+            yield blocks[at // BLOCK] * BLOCK + at % BLOCK, row[at].round(6)
+
+
+def build_shard(idf: np.ndarray, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Shard:
+    """Index examples given as terms and occurrences; each has a term at least.
+
+    Examples with the same weightiest term become neighbours, so that blocks
+    hold similar texts.
+    """
+    weights = [unit(idf, terms, times) for terms, times in vectors]
+    order = np.lexsort((ids, [terms[w.argmax()] for (terms, _), w in zip(vectors, weights)]))
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(weights[k]) for k in order])
+    term = np.concatenate([vectors[k][0] for k in order])
+    weight = np.concatenate([weights[k] for k in order])
+    by_term = np.argsort(term, kind="stable")
+    often = np.bincount(term, minlength=len(idf))
+    column = np.full(len(idf), -1, np.int32)
+    common = np.flatnonzero(often > COMMON_SHARE * len(ids))
+    column[common] = np.arange(len(common))
+    bounds = np.concatenate(([0], np.cumsum(often)))
+    return Shard(ids[order], labels[order], bounds, example[by_term], weight[by_term], column)
+
+
+@lru_cache(maxsize=SHARDS_HELD)
+def read_shard(folder: str, number: int) -> Shard:
+    store, path = opened(f"{folder}/shard={number}")
+    data = parquet.read_table(path, filesystem=store, partitioning=None)["data"][0].as_py()
+    return pickle.loads(data)
+
 
-    def best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of the greatest cosine above 0, ties to the earlier."""
-        scores = scores.round(6)
-        least = max(np.partition(scores, -k)[-k], 0) if len(scores) > k else 0
-        near = np.flatnonzero((scores >= least) & (scores > 0))
-        near = near[np.argsort(-scores[near], kind="stable")][:k]
-        return near, scores[near].astype(np.float64)
+@dataclass
+class ExampleIndex:
+    """Labelled examples in shards, which every task reads from a shared folder."""
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        return self.best(self.cosines([(terms, weights)])[0], k)
+    vocabulary: Vocabulary
+    idf: np.ndarray
+    base: float
+    folder: str
+    shards: list[int]
 
     def judge(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[dict]]]:
         """Scores and evidence. A neighbour's vote grows steeply with its cosine,
         so a copy outvotes all others. A text that shares no term with any
         example has the rate of toxic examples, and no evidence."""
         scores, evidence = np.full(len(texts), self.base), [[] for _ in texts]
-        text, term, times = self.vocabulary.counts(texts)
-        cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
-        spans = list(zip(cuts[:-1], cuts[1:]))
-        for start in range(0, len(spans), TEXTS_AT_ONCE):
-            part = spans[start : start + TEXTS_AT_ONCE]
-            found = self.cosines([(term[a:b], self.weights(term[a:b], times[a:b])) for a, b in part])
-            for (a, _), row in zip(part, found):
-                best, cosines = self.best(row, NEIGHBOURS)
-                cosines = cosines.clip(0, 1)
-                votes = cosines**2 / (1 + CLOSEST - cosines**2)
-                scores[text[a]] = (PRIOR_VOTES * self.base + votes @ self.labels[best]) / (PRIOR_VOTES + votes.sum())
-                near = zip(self.ids[best].tolist(), cosines.tolist(), self.labels[best].tolist())
-                evidence[text[a]] = [{"id": i, "cosine": c, "toxic": int(y)} for i, c, y in near]
+        owners, vectors = [], []
+        for start, end in chunks(texts):
+            text, term, times = self.vocabulary.counts(texts[start:end])
+            cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                owners.append(start + text[a])
+                vectors.append((term[a:b].astype(np.int32), unit(self.idf, term[a:b], times[a:b])))
+        best = [(np.zeros(0), np.zeros(0, np.int64), np.zeros(0)) for _ in vectors]
+        floors = np.zeros(len(vectors))
+        for number in self.shards:
+            shard = read_shard(self.folder, number)
+            for start in range(0, len(vectors), TEXTS_AT_ONCE):
+                part = slice(start, start + TEXTS_AT_ONCE)
+                for k, (at, cosines) in enumerate(shard.nearest(vectors[part], floors[part]), start):
+                    found = [np.concatenate(x) for x in zip(best[k], (cosines, shard.ids[at], shard.labels[at]))]
+                    order = np.lexsort((found[1], -found[0]))[:NEIGHBOURS]
+                    best[k] = tuple(x[order] for x in found)
+                    if len(order) == NEIGHBOURS:
+                        floors[k] = best[k][0][-1]
+        for owner, (cosines, ids, labels) in zip(owners, best):
+            cosines = cosines.clip(0, 1)
+            votes = cosines**2 / (1 + CLOSEST - cosines**2)
+            scores[owner] = (PRIOR_VOTES * self.base + votes @ labels) / (PRIOR_VOTES + votes.sum())
+            near = zip(ids.tolist(), cosines.tolist(), labels.tolist())
+            evidence[owner] = [{"id": i, "cosine": c, "toxic": int(y)} for i, c, y in near]
         return scores, evidence
 
 
-def build_index(vocabulary: Vocabulary, idf: np.ndarray, examples: pd.DataFrame) -> ExampleIndex:
-    """Index all examples; those without any word only count for the base rate."""
-    base = (examples["label"].sum() + 0.5) / (len(examples) + 1)
-    rows = examples[examples["terms"].map(len) > 0].sort_values("id")
-    index = ExampleIndex(
-        vocabulary, idf, rows["id"].to_numpy(np.int64), rows["label"].to_numpy(np.float64), np.zeros(len(idf) + 1, np.int64),
-        np.zeros(0, np.int32), np.zeros(0, np.float32), np.full(len(idf), -1), float(base),
-    )
-    if len(rows):
-        example = np.repeat(np.arange(len(rows), dtype=np.int32), rows["terms"].map(len))
-        term = np.concatenate(rows["terms"].to_list())
-        weight = np.concatenate([index.weights(t, n).astype(np.float32) for t, n in zip(rows["terms"], rows["times"])])
-        order = np.argsort(term, kind="stable")
-        index.examples, index.values = example[order], weight[order]
-        held = np.bincount(term, minlength=len(idf))
-        index.bounds = np.concatenate(([0], np.cumsum(held)))
-        often = np.flatnonzero(held > COMMON_SHARE * len(rows))
-        index.column[often] = np.arange(len(often))
-    return index
-
-
 def train(
     df: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text",
-    sample_rows: int = SAMPLE_ROWS,
+    sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES,
 ) -> ExampleIndex:
-    """Choose terms and index examples from at most ``sample_rows`` labelled texts.
-
-    Labels are 1 and 0; rows with another label or none teach nothing. Among
-    near copies one text is an example. All their words are terms. A term weighs
-    more if toxic examples hold it more often than chance explains. Document frequencies are counted
-    over all of ``df``. Without toxic examples every text scores alike.
+    """Choose terms and index examples from a bounded sample of the labelled texts.
+
+    The sample has at most ``sample_rows`` rows and about ``sample_bytes`` of
+    text. Labels are 1 and 0; rows with another label or none teach nothing. Of
+    examples with the same label and the same set of five-word shingles one
+    stays. All their words are terms. A term weighs more if toxic examples hold
+    it more often than chance explains. Document frequencies are counted over
+    all of ``df``. Without toxic examples, or with an empty table, every text
+    has a low score or one of 0.5. Other columns are ignored.
     """
     scratch = Scratch(df.sparkSession, "toxicity")
     docs = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -181,11 +231,16 @@ def train(
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            least = [int(s[0].view(np.int64)) if len(s) else 0 for a, b in chunks(texts) for s in Words(texts[a:b]).shingle_sets(5)]
-            yield batch.assign(near=least)
+            sets = [sha256(s.tobytes()).digest() for a, b in chunks(texts) for s in Words(texts[a:b]).shingle_sets(5)]
+            yield batch.assign(shingles=sets, size=[len(t or "") for t in texts])
 
-    examples = docs.join(F.broadcast(known), "id").mapInPandas(marked, "id long, text string, label int, near long")
-    examples = scratch.saved(examples.dropDuplicates(["near", "label"]).drop("near"), "examples")
+    examples = docs.join(F.broadcast(known), "id").mapInPandas(marked, "id long, text string, label int, shingles binary, size long")
+    examples = scratch.saved(examples.dropDuplicates(["shingles", "label"]), "examples")
+    size = examples.agg(F.sum("size")).first()[0] or 0
+    if size > sample_bytes:
+        examples = examples.where(F.pmod(F.xxhash64("id", "label"), F.lit(size)) < sample_bytes)
+    shard = F.pmod(F.xxhash64("id"), F.lit(1 + min(size, sample_bytes) // SHARD_BYTES)).cast("int")
+    examples = examples.select("id", "text", "label", shard.alias("shard"))
 
     def tallied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -229,21 +284,23 @@ def train(
     held[term + 1] = n
     idf = (np.log((held[0] + 1) / (held[1:] + 1)) + 1) * np.where(marks == 1, MARK_WEIGHT, 1.0)
 
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            terms, times = [], []
-            for a, b in chunks(texts):
-                text, term, n = vocabulary.counts(texts[a:b])
-                cuts = np.searchsorted(text, np.arange(b - a + 1))
-                terms += [term[i:j].astype(np.int32).tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-                times += [n[i:j].astype(np.int32).tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-            yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "terms": terms, "times": times})
-
-    rows = examples.mapInPandas(vectors, "id long, label int, terms binary, times binary").toPandas()
-    for name in ("terms", "times"):
-        rows[name] = [np.frombuffer(x, np.int32) for x in rows[name]]
-    return build_index(vocabulary, idf, rows)
+    def indexed(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id", ignore_index=True)
+        texts, kept, vectors = rows["text"].tolist(), [], []
+        for a, b in chunks(texts):
+            text, term, n = vocabulary.counts(texts[a:b])
+            cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+            kept += (a + text[cuts[:-1]]).tolist()
+            vectors += [(term[i:j].astype(np.int32), n[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
+        if not kept:
+            return pd.DataFrame({"shard": [], "data": []})
+        built = build_shard(idf, rows["id"].to_numpy(np.int64)[kept], rows["label"].to_numpy(np.float64)[kept], vectors)
+        return pd.DataFrame({"shard": rows["shard"][:1], "data": [pickle.dumps(built)]})
+
+    folder = f"{scratch.folder}/index"
+    examples.groupBy("shard").applyInPandas(indexed, "shard int, data binary").write.partitionBy("shard").parquet(folder)
+    shards = df.sparkSession.read.schema("data binary, shard int").parquet(folder).select("shard").distinct().collect()
+    return ExampleIndex(vocabulary, idf, (toxic + 0.5) / (toxic + clean + 1), folder, sorted(r["shard"] for r in shards))
 
 
 def toxicity(index: ExampleIndex, spark, text: Column) -> Column:
@@ -257,8 +314,7 @@ def toxicity(index: ExampleIndex, spark, text: Column) -> Column:
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             texts = texts.tolist()
-            parts = [shared.value.judge(texts[a:b]) for a, b in chunks(texts)]
-            scores = np.concatenate([s for s, _ in parts]) if parts else []
-            yield pd.DataFrame({"score": scores, "evidence": [e for _, found in parts for e in found]})
+            scores, evidence = shared.value.judge(texts)
+            yield pd.DataFrame({"score": scores, "evidence": evidence})
 
     return judged(text.cast("string"))

@@ -81,10 +81,10 @@ class Words:
             if b - a >= size:
                 sets.append(np.unique(total[a : b - size + 1]))
             else:
-                whole = np.uint64(b - a)
+                whole = np.array([b - a], np.uint64)
                 for word in words[a:b]:
                     whole = whole * SHINGLE_STEP + word
-                sets.append(mixed(np.array([whole] if b > a else [], np.uint64)))
+                sets.append(mixed(whole[: b - a]))
         return sets
 
 

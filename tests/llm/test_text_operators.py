@@ -252,19 +252,30 @@ def test_toxicity_finds_a_copy_of_an_example_without_marking_words(spark):
     assert [near[0]["id"] for near in evidence] == [7, 8]
 
 
-def test_block_max_search_equals_full_comparison(spark):
+def test_block_max_search_equals_full_comparison():
     pick = np.random.default_rng(2)
-    vocabulary = toxicity.Vocabulary(np.arange(1, 31, dtype=np.uint64))
-    terms = [np.sort(pick.choice(30, pick.integers(1, 6), replace=False)) for _ in range(500)]
-    rows = pd.DataFrame({"id": range(500), "label": 1, "terms": terms, "times": [np.ones(len(t)) for t in terms]})
-    index = toxicity.build_index(vocabulary, pick.random(30) + 0.5, rows)
-    full = np.zeros((500, 30))
-    for term, (examples, weights) in enumerate(index.postings):
-        full[examples, term] = weights
-    for query in terms[:50]:
-        weights = index.weights(query, np.ones(len(query)))
-        cosines = full[:, query] @ weights
-        assert np.allclose(index.nearest(query, weights)[1], np.sort(cosines)[::-1][:16])
+    idf = pick.random(400) + 0.5
+    terms = [np.sort(pick.choice(400, pick.integers(1, 40), replace=False, p=np.arange(1, 401) / 80200)) for _ in range(3000)]
+    vectors = [(t, pick.integers(1, 5, len(t))) for t in terms]
+    full = np.zeros((3000, 400))
+    for row, (t, n) in zip(full, vectors):
+        row[t] = toxicity.unit(idf, t, n)
+    shard = toxicity.build_shard(idf, np.arange(3000), np.ones(3000), vectors)
+    queries = [(t, toxicity.unit(idf, t, n)) for t, n in vectors[:100]]
+    for (t, weights), (_, found) in zip(queries, shard.nearest(queries, np.zeros(100))):
+        assert np.allclose(np.sort(found)[::-1][:16], np.sort(full[:, t] @ weights)[::-1][:16], atol=2e-6)
+
+
+def test_toxicity_is_the_same_with_many_shards(spark, monkeypatch):
+    texts = [prose(k, 40 + k % 9) for k in range(300)]  # made up, and so are the labels
+    labels = spark.createDataFrame([(k, int(k % 7 == 0)) for k in range(200)], "doc_id long, mark int")
+    one = toxicity.train(documents(spark, texts), labels, "mark")
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 10_000)
+    many = toxicity.train(documents(spark, texts), labels, "mark")
+    assert len(one.shards) == 1 < len(many.shards)
+    (scores, evidence), (others, other_evidence) = one.judge(texts), many.judge(texts)
+    assert np.allclose(scores, others, atol=1e-4)
+    assert sum(a == b for a, b in zip(evidence, other_evidence)) > 290
 
 
 def test_quality_finds_held_out_texts(spark):
