@@ -6,7 +6,7 @@ import os
 import pytest
 
 from holdlens.plans import daily, daily_sql, exports, exports_sql, intraday, intraday_sql
-from holdlens.plans import quality, quality_sql, reconcile, reconcile_sql
+from holdlens.plans import quality, quality_sql, reconcile, reconcile_sql, risk, risk_sql
 from holdlens.sources import ingest, ingest_sql
 from holdlens.streaming import positions, positions_sql, scans
 from tests.conftest import data_root
@@ -58,6 +58,7 @@ CASES = {
     "position_reconciliation": (reconcile.position_reconciliation_job, reconcile_sql.POSITION_RECONCILIATION_SQL),
     "daily_intraday_crosscheck": (reconcile.daily_intraday_crosscheck_job, reconcile_sql.DAILY_INTRADAY_CROSSCHECK_SQL),
     "feed_quality_report": (quality.feed_quality_report_job, quality_sql.FEED_QUALITY_REPORT_SQL),
+    "historical_value_at_risk": (risk.historical_value_at_risk_job, risk_sql.HISTORICAL_VALUE_AT_RISK_SQL),
     "quote_lateness": (quality.quote_lateness_job, quality_sql.QUOTE_LATENESS_SQL),
     "stream_latest_prices": (positions.stream_latest_prices_job, positions_sql.LATEST_QUOTES_SQL),
     "stream_quotes_scan": (scans.stream_quotes_scan_job, ingest_sql.QUOTES_INGEST_SQL),
