@@ -136,7 +136,7 @@ def test_valuation_where_one_instrument_has_most_rows(spark):
     assert {(r.account_id, r.instrument_id, r.volume, r.price) for r in found.collect()} == expected
 
 
-@pytest.mark.parametrize("job", [intraday.hourly_quote_revalued_market_value_job])
+@pytest.mark.parametrize("job", [intraday.hourly_quote_revalued_market_value_job, intraday.quote_revalued_market_value_job])
 def test_repriced_positions_are_added_up_where_they_are_priced(spark, job):
     """A row per position and price is never sorted or cut into frames: that took most of the disk."""
     frame = job(spark, os.path.join(data_root(), "sf0.001"))
