@@ -54,6 +54,34 @@ def test_interval_join_tolerance_is_inclusive(spark):
     assert sorted(r.rt for r in out.collect()) == [ts(9, 59, 59), ts(10, 0, 1)]
 
 
+@pytest.mark.parametrize("tolerance", [1, 60, 150])
+def test_interval_join_of_stretches_equals_that_of_their_minutes(spark, tolerance):
+    # Made-up stretches, some of which cross the buckets' borders or start between whole minutes.
+    left = [(1, ts(9, 58), 5, "a"), (1, ts(10, 3), 1, "b"), (1, ts(10, 10, 30), 130, "c"), (2, ts(10), 3, "d")]
+    right = [(1, ts(9, 59), 2, "x"), (1, ts(10, 1), 125, "y"), (1, ts(12, 59), 1, "z"), (3, ts(10), 3, "w")]
+    make = lambda rows, p: spark.createDataFrame(rows, f"k int, {p}t timestamp, {p}n int, {p} string")
+    found = interval_join(
+        make(left, "l"), make(right, "r"), ["k"], "lt", "rt", tolerance, bucket_seconds=3600, left_minutes="ln", right_minutes="rn"
+    )
+    minutes = lambda rows: [(k, t + dt.timedelta(minutes=i), name) for k, t, n, name in rows for i in range(n)]
+    expected = [
+        (k, lt, name, rt, other)
+        for k, lt, name in minutes(left)
+        for k2, rt, other in minutes(right)
+        if k == k2 and abs(rt - lt) <= dt.timedelta(seconds=tolerance)
+    ]
+    assert sorted((r.k, r.lt, r.l, r.rt, r.r) for r in found.collect()) == sorted(expected)
+
+
+def test_interval_join_shuffles_no_minutes(spark):
+    # A made-up stretch of a day on either side: two rows meet, 1,440 leave.
+    side = lambda p: spark.createDataFrame([(1, ts(0), 1440)], f"k int, {p}t timestamp, {p}n int")
+    found = interval_join(side("l"), side("r"), ["k"], "lt", "rt", 1, bucket_seconds=86400, left_minutes="ln", right_minutes="rn")
+    assert found.count() == 1440
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "__l" in plan[: plan.index("Join")] and plan.index("Generate explode") < plan.index("Join")
+
+
 def test_frames_equal_brute_force_minutes(spark):
     # Made-up segments of two accounts, with NULL values, equal values and a
     # segment crossing an hour border.

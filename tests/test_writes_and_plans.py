@@ -5,6 +5,7 @@ import os
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from holdlens.plans import daily, exports, intraday, reconcile
