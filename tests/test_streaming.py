@@ -197,3 +197,12 @@ def test_correction_brings_late_rows_in(spark, ordered_dir, tmp_path):
     _alike(found, intraday.intraday_hourly_reports(spark, data))
     assert [r.dropped for r in streaming.late_rows(spark, out).collect()] == [1]
     assert spark.read.parquet(f"{table}/actions").where("action <> 'keep'").count() > 0
+
+
+@pytest.mark.parametrize("plan", [streaming.position_minutes, streaming.account_frames, streaming.hourly_reports])
+def test_results_leave_the_step_that_holds_the_positions(spark, tmp_path, plan):
+    """Two steps keep state. No quote, frame or list of positions is kept in a store of its own on the way."""
+    streaming.heartbeat(spark, str(tmp_path), datetime(2026, 3, 2, tzinfo=timezone.utc))
+    stream = plan(streaming.valued_changes(spark, os.path.join(data_root(), "sf0.001"), str(tmp_path)))
+    steps = stream._jdf.queryExecution().analyzed().toString()
+    assert steps.count("TransformWithState") == 2 and "Aggregate" not in steps
