@@ -5,16 +5,15 @@ left row with every earlier right row, so this operator is a union plus a
 running ``last`` instead, and it splits the time axis into buckets so that
 no task has to hold a whole key (a widely quoted instrument) at once:
 
-1. Left and right rows are tagged and unioned; a window partitioned by
+1. The newest right row of each ``(key, bucket)`` is a partial (map-side)
+   aggregate. A running ``last`` over that small table finds, for each bucket
+   that holds left rows, the newest right row before it: its carry-in.
+2. Left rows, right rows and carry-ins are unioned. A window partitioned by
    ``(key, bucket)`` and ordered by time carries the newest right row forward
-   (``last(..., ignorenulls)``). Right rows are first joined to the
-   buckets that hold left rows, so quotes in buckets nobody asks about are
-   never sorted. Columns named in ``spread`` split the left rows of a bucket
-   further; each part that exists gets its own copy of the bucket's right rows.
-2. Left rows whose bucket has no earlier right row take the carry-in: the
-   newest right row of an earlier bucket. Per ``(key, bucket)`` the last right
-   row is a partial (map-side) aggregate, and a running ``last`` over that
-   small bucket table finds the newest earlier one.
+   (``last(..., ignorenulls)``). Every row is shuffled and sorted once.
+
+Only buckets with very many left rows are split further, by a number that the
+left rows bring along; each part gets its own copy of the bucket's right rows.
 
 Ties on time go to the greater ``right_order`` values; with ``strict`` the
 right time must be strictly before the left time.
@@ -24,13 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _null_of(dtype: T.DataType) -> Column:
-    return F.lit(None).cast(dtype)
+# Left rows of one key and bucket that a task takes on before the bucket is split.
+PART_ROWS = 250_000
 
 
 def asof_join(
@@ -43,7 +41,9 @@ def asof_join(
     right_order: Sequence[str] = (),
     strict: bool = False,
     bucket: str = "hour",
-    spread: Sequence[str] = (),
+    spread: str | None = None,
+    asked: DataFrame | None = None,
+    part_rows: int = PART_ROWS,
     result: str = "asof",
 ) -> DataFrame:
     """Left join each ``left`` row to the newest matching ``right`` row.
@@ -55,88 +55,59 @@ def asof_join(
     kept: only the absence of a row gives a NULL struct.
 
     ``bucket`` is a ``date_trunc`` unit that bounds the rows of one key a
-    window task sorts at once. ``spread`` names columns of ``left`` that share
-    a hot key out among tasks; they aren't null and don't affect the matches.
+    window task sorts at once. ``spread`` names a column of ``left`` with whole
+    numbers that shares a bucket of more than ``part_rows`` rows out among
+    tasks; it doesn't affect the matches and isn't returned.
+
+    The buckets of ``left`` are counted first. If ``left`` is costly to compute, give
+    ``asked``: rows with the ``by`` keys and ``left_time`` of every left row. More do no harm.
     """
-    by, spread = list(by), list(spread)
-    right_cols = list(right_cols)
-    right_order = list(right_order)
-
-    payload_names = [right_time] + [c for c in right_cols if c != right_time]
-    r_payload = F.struct(*[F.col(c).alias(c) for c in payload_names])
-    r_order = F.struct(*[F.col(c) for c in right_order]) if right_order else F.struct(F.lit(0).alias("_"))
-    l_cols = left.columns
-    l_payload = F.struct(*[F.col(c) for c in l_cols])
-
-    right_keyed = right.where(F.col(right_time).isNotNull())
-    for k in by:
-        right_keyed = right_keyed.where(F.col(k).isNotNull())
-    right_keyed = right_keyed.select(
-        *[F.col(k) for k in by],
+    by, right_order = list(by), list(right_order)
+    keys = [*by, "__b"]
+    order = [f"__o{i}" for i in range(len(right_order))]
+    part = spread or "__part"
+    kept = [c for c in left.columns if c not in (*by, left_time, spread)]
+    payload = F.struct(right_time, *[c for c in right_cols if c != right_time])
+
+    quoted = right.where(" AND ".join(f"`{c}` IS NOT NULL" for c in [*by, right_time])).select(
+        *by,
+        F.date_trunc(bucket, right_time).alias("__b"),
         F.col(right_time).alias("__t"),
-        F.date_trunc(bucket, F.col(right_time)).alias("__b"),
-        r_order.alias("__o"),
-        r_payload.alias("__r"),
+        *[F.col(c).alias(o) for c, o in zip(right_order, order)],
+        payload.alias("__r"),
     )
-    left_keyed = left.select(
-        *[F.col(k) for k in by + spread],
-        F.col(left_time).alias("__t"),
-        F.date_trunc(bucket, F.col(left_time)).alias("__b"),
-        l_payload.alias("__l"),
+    asked = (left if asked is None else asked).groupBy(*by, F.date_trunc(bucket, left_time).alias("__b")).agg(
+        F.count("*").alias("__n")
     )
 
-    o_type = right_keyed.schema["__o"].dataType
-    r_type = right_keyed.schema["__r"].dataType
-    l_type = left_keyed.schema["__l"].dataType
-
-    # Buckets that hold left rows: the only ones whose right rows matter in step 1.
-    left_buckets = left_keyed.select(*by, *spread, "__b").distinct()
-
-    # Step 1: newest right row within the same bucket.
-    # Ordering side: non-strict puts right rows first on equal time, strict last.
-    right_side, left_side = (1, 0) if strict else (0, 1)
-    rows = left_keyed.select(
-        *by, *spread, "__t", "__b", F.lit(left_side).alias("__side"),
-        _null_of(o_type).alias("__o"), F.col("__l"), _null_of(r_type).alias("__r"),
-    ).unionByName(
-        right_keyed.join(left_buckets, on=[*by, "__b"]).select(
-            *by, *spread, "__t", "__b", F.lit(right_side).alias("__side"),
-            F.col("__o"), _null_of(l_type).alias("__l"), F.col("__r"),
-        )
-    )
-    w = (
-        Window.partitionBy(*by, *spread, "__b")
-        .orderBy("__t", "__side", "__o")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Step 1: the newest right row before each bucket that holds left rows.
+    newest = quoted.groupBy(*keys).agg(F.max(F.struct("__t", *order, "__r")).alias("__last"))
+    earlier = Window.partitionBy(*by).orderBy("__b", "__n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A bucket's own newest row has the greater number, so that it comes behind the question.
+    known = newest.withColumn("__n", F.lit(1)).unionByName(asked.select(*keys, F.lit(0).alias("__n")), allowMissingColumns=True)
+    carried = known.withColumn("__c", F.last("__last", ignorenulls=True).over(earlier)).where("__n = 0 AND __c IS NOT NULL")
+
+    # Step 2: the newest right row within the bucket, the carry-in being the first.
+    rights = quoted.unionByName(carried.select(*keys, "__c.*"))
+    lefts = left.select(
+        *by, F.date_trunc(bucket, left_time).alias("__b"), F.col(left_time).alias("__t"), F.struct(F.lit(True).alias("__left"), *kept).alias("__l"),
+        *([spread] if spread else []),
     )
-    in_bucket = (
-        rows.withColumn("__m", F.last("__r", ignorenulls=True).over(w))
-        .where(F.col("__side") == left_side)
-        .select(*by, *spread, "__b", "__l", "__m")
-    )
-
-    # Step 2: newest right row of an earlier bucket, per (key, bucket) with left rows.
-    bucket_last = right_keyed.groupBy(*by, "__b").agg(
-        F.max(F.struct(F.col("__t"), F.col("__o"), F.col("__r"))).alias("__last")
+    if spread:
+        large = F.broadcast(asked.where(F.col("__n") > part_rows).select(*keys, F.ceil(F.col("__n") / part_rows).alias("__parts")))
+        lefts = lefts.join(large, on=keys, how="left").withColumn(part, F.coalesce(F.pmod(spread, "__parts"), F.lit(0)).cast("int"))
+        parts = F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)).cast("int") - 1)
+        rights = rights.join(large, on=keys, how="left").withColumn(part, F.explode(parts))
+        lefts, rights = lefts.drop("__parts"), rights.drop("__parts")
+    else:
+        lefts, rights = (rows.withColumn(part, F.lit(0)) for rows in (lefts, rights))
+    # On equal time, right rows come first unless the match must be strictly earlier.
+    rows = lefts.withColumn("__side", F.lit(0 if strict else 1)).unionByName(
+        rights.withColumn("__side", F.lit(1 if strict else 0)), allowMissingColumns=True
     )
-    last_type = bucket_last.schema["__last"].dataType
-    no_part = [_null_of(left.schema[c].dataType).alias(c) for c in spread]
-    bucket_rows = bucket_last.select(*by, *no_part, "__b", F.lit(1).alias("__side"), "__last").unionByName(
-        left_buckets.select(*by, *spread, "__b", F.lit(0).alias("__side"), _null_of(last_type).alias("__last"))
-    )
-    wb = (
-        Window.partitionBy(*by)
-        .orderBy("__b", "__side")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carry = (
-        bucket_rows.withColumn("__c", F.last("__last", ignorenulls=True).over(wb))
-        .where(F.col("__side") == 0)
-        .select(*by, *spread, "__b", F.col("__c.__r").alias("__c"))
-    )
-
-    joined = in_bucket.join(carry, on=[*by, *spread, "__b"], how="left")
-    return joined.select(
-        *[F.col(f"__l.{c}").alias(c) for c in l_cols if c not in spread],
-        F.coalesce(F.col("__m"), F.col("__c")).alias(result),
+    running = Window.partitionBy(*by, part, "__b").orderBy("__t", "__side", *order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    matched = rows.withColumn(result, F.last("__r", ignorenulls=True).over(running)).where("__l IS NOT NULL")
+    column = {c: F.col(c) for c in by} | {left_time: F.col("__t").alias(left_time)} | {c: F.col(f"__l.{c}") for c in kept}
+    return matched.select(*[column[c] for c in left.columns if c != spread], result)

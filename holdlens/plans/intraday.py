@@ -36,8 +36,6 @@ SESSION_DATE = "2026-03-02"
 OPENING_TIME = "09:30:00"
 TOP_N = 10
 REPORT_MINUTES = 60
-# Tasks that may share the position changes of one instrument and minute.
-ACCOUNT_BUCKETS = 8
 # Minutes added to a snapshot time to get the report time: the snapshot of
 # minute T is labelled T + 1 minute, and the aligned report reads T itself
 # against windows (H - 60, H], i.e. T - 1 minute against [H - 60, H).
@@ -116,25 +114,28 @@ def position_history(movements: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ valuation
 
 
-def asof_valuation(history: DataFrame, quotes: DataFrame) -> DataFrame:
+def asof_valuation(history: DataFrame, quotes: DataFrame, movements: DataFrame | None = None) -> DataFrame:
     """Value each position change at the newest quote at or before it.
 
     ``quotes`` are raw quotes; only valid times count and the day folder is
     ignored. A tie on time goes to the higher seq. Later quotes never revalue
     an earlier change. The changes of a widely held instrument are spread over
-    tasks by minute and account.
+    tasks by hour and account. ``movements``, the rows that ``history`` was made
+    of, tell where changes lie without working the history out a second time.
     """
+    if movements is not None:
+        movements = movements.withColumnRenamed("ts", "change_ts")
     valid = tables.valid_quotes(quotes).select("instrument_id", "ts", "seq", "last_price")
     matched = asof_join(
-        history.withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS))),
+        history.withColumn("bucket", F.hash("account_id")),
         valid,
         by=["instrument_id"],
         left_time="change_ts",
         right_time="ts",
         right_cols=["last_price"],
         right_order=["seq"],
-        bucket="minute",
-        spread=["bucket"],
+        spread="bucket",
+        asked=movements,
     )
     price = F.col("asof.last_price")
     return matched.select(
@@ -367,7 +368,7 @@ def _valuations(spark: SparkSession, data_dir: str, session_date: str = SESSION_
     mv = position_movements(
         tables.opening_positions(spark, data_dir), tables.trades(spark, data_dir), session_date
     )
-    return asof_valuation(position_history(mv), tables.quotes(spark, data_dir))
+    return asof_valuation(position_history(mv), tables.quotes(spark, data_dir), mv)
 
 
 def _segments(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdlens.operators.asof import asof_join
 from holdlens.operators.interval import interval_join
 from holdlens.plans import intraday
+from holdlens.sources import schemas
 
 
 def ts(h, m=0, s=0, day=2):
@@ -45,6 +46,32 @@ def test_asof_ties_nulls_strict_and_earlier_buckets(spark):
     assert got[("A", ts(10, 0, 0))] is None
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_asof_shares_out_large_buckets(spark, strict):
+    """Rows made up for the test: one key has many rows in an hour, and its newest price may be hours old."""
+    rows = [("HOT", ts(10, s // 9, s), s % 7) for s in range(50)] + [("HOT", ts(12), 1), ("B", ts(9), 2), (None, ts(9), 3), ("B", None, 4)]
+    quotes = [("HOT", ts(8, 30), 1, 0.5), ("HOT", ts(9, 59), 3, None), *[("HOT", ts(10, s // 9, s), s, float(s)) for s in range(9, 50, 4)]]
+    left = spark.createDataFrame(rows, "k string, t timestamp, n int").withColumn("share", F.hash("n"))
+    right = spark.createDataFrame(quotes, "k string, qt timestamp, seq int, price double")
+    found = asof_join(left, right, ["k"], "t", "qt", ["price"], ["seq"], strict=strict, spread="share", part_rows=10)
+    assert found.columns == ["k", "t", "n", "asof"]
+    expected = []
+    for k, t, n in rows:
+        before = [(q[1], q[3]) for q in quotes if t and q[0] == k and (q[1] < t or q[1] == t and not strict)]
+        expected.append((k, t, n, max(before, key=lambda q: q[0]) if before else None))
+    assert sorted(((r.k, r.t, r.n, r.asof and tuple(r.asof)) for r in found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_valuation_sorts_a_quote_once_and_works_the_history_out_once(spark):
+    """The history was computed for each use of its times, and quotes were joined to them before they were sorted."""
+    rows = lambda schema: spark.createDataFrame([], schema)
+    movements = intraday.position_movements(rows(schemas.OPENING_POSITIONS), rows(schemas.TRADES))
+    valued = intraday.asof_valuation(intraday.position_history(movements), rows(schemas.QUOTES), movements)
+    plan = valued._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [max(") == 1
+    assert "Join Inner" not in plan
+
+
 def test_interval_join_tolerance_is_inclusive(spark):
     left = spark.createDataFrame([(1, ts(10, 0, 0))], "a int, lt timestamp")
     right = spark.createDataFrame(
