@@ -112,6 +112,10 @@ def window_pieces(
     )
 
 
+def _bit(minute: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), minute)
+
+
 def frames(
     pieces: DataFrame,
     group: Sequence[str],
@@ -121,16 +125,15 @@ def frames(
     size_minutes: int,
     window_end: str = "window_end",
     part: str = "part",
-    parts: int = 4,
-    frame_start: str = "frame_start",
-    frame_minutes: str = "frame_minutes",
+    parts: int | Column = 4,
 ) -> DataFrame:
     """Split ``group`` (an account and one window) into frames.
 
     A frame starts at every piece start and after every piece end; within a
-    frame the set of active pieces and their values is constant. Returns one
-    row per active piece and frame it overlaps, with ``frame_start`` and
-    ``frame_minutes`` (the frame's length).
+    frame the set of active pieces and their values is constant. Returns the
+    pieces with ``first`` and ``last`` as minutes of their window and with
+    ``borders``, a number in which a bit is set for each minute that starts a
+    frame. :func:`frame_rows` makes a row of each frame that a piece overlaps.
 
     The pieces of a group are dealt to ``parts`` parts by ``member``, so that a
     very large account is spread over tasks. A window has at most 62 minutes. A piece that starts or ends inside
@@ -139,25 +142,40 @@ def frames(
     """
     if size_minutes > 62:
         raise ValueError("frames are made in windows of at most 62 minutes")
-    own = F.pmod(F.hash(member), F.lit(parts))
+    parts = parts if isinstance(parts, Column) else F.lit(parts)
+    own = F.pmod(F.hash(member), parts)
     opens = F.col(first) > F.col(window_end) - interval_minutes(size_minutes)
     closes = F.col(last) < F.col(window_end) - one_minute()
     dealt = pieces.withColumn("__own", own).withColumn(
-        part, F.explode(F.when(opens | closes, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array("__own")))
+        part, F.explode(F.when((parts > 1) & (opens | closes), F.sequence(F.lit(0), parts - 1)).otherwise(F.array("__own")))
     )
     # Borders are minutes of one window, each a bit of a number: nothing grows with the pieces of a group.
     start = F.unix_micros(F.col(window_end) - interval_minutes(size_minutes))
     minute = lambda c: ((F.unix_micros(c) - start) / F.lit(60_000_000)).cast("int")
-    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c)
-    placed = dealt.withColumns({"__first": minute(F.col(first)), "__last": minute(F.col(last))})
-    borders = F.bit_or(bit(F.col("__first")).bitwiseOR(bit(F.col("__last") + 1))).over(Window.partitionBy(*group, part))
-    held = placed.withColumn("__borders", borders).where(F.col(part) == F.col("__own"))
-    begun = held.withColumn("__f", F.explode(F.sequence("__first", "__last"))).where(
-        F.call_function("shiftright", "__borders", "__f").bitwiseAND(F.lit(1).cast("long")) == 1
+    placed = dealt.withColumns({first: minute(F.col(first)), last: minute(F.col(last))})
+    borders = F.bit_or(_bit(F.col(first)).bitwiseOR(_bit(F.col(last) + 1))).over(Window.partitionBy(*group, part))
+    return placed.withColumn("borders", borders).where(F.col(part) == F.col("__own")).drop("__own")
+
+
+def frame_rows(
+    framed: DataFrame,
+    first: str | Column,
+    last: str | Column,
+    start: Column,
+    frame_start: str = "frame_start",
+    frame_minutes: str = "frame_minutes",
+) -> DataFrame:
+    """A row per frame that starts in the minutes ``first`` to ``last``, for each row of :func:`frames`.
+
+    ``start`` is the time of the window's minute 0 in microseconds,
+    ``frame_minutes`` the frame's length.
+    """
+    begun = framed.withColumn("__f", F.explode(F.sequence(first, last))).where(
+        F.call_function("shiftright", "borders", F.col("__f")).bitwiseAND(F.lit(1).cast("long")) == 1
     )
     # The frame lasts to the next border: the number of zeros below the lowest bit that follows.
-    following = F.call_function("shiftright", "__borders", F.col("__f") + 1)
+    following = F.call_function("shiftright", "borders", F.col("__f") + 1)
     length = F.bit_count(following.bitwiseAND(-following) - 1) + 1
     return begun.withColumns(
         {frame_start: F.timestamp_micros(start + F.col("__f") * F.lit(60_000_000).cast("long")), frame_minutes: length.cast("long")}
-    ).drop("__f", "__first", "__last", "__borders", "__own", first, last)
+    )

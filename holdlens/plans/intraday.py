@@ -21,13 +21,13 @@ snapshot time itself, (H - 60 min, H].
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdlens.functions import at_time_of_day, safe_ratio, signed_volume
 from holdlens.operators.asof import asof_join
 from holdlens.operators.interval import interval_join
-from holdlens.operators.cumulate import day_segments, interval_minutes, one_minute, expand_minutes, frames, window_pieces
+from holdlens.operators.cumulate import day_segments, interval_minutes, one_minute, expand_minutes, frame_rows, frames, window_pieces
 from holdlens.session import input_dir
 from holdlens.sources import tables
 from holdlens.sources.ingest import quarantine
@@ -41,6 +41,9 @@ REPORT_MINUTES = 60
 # against windows (H - 60, H], i.e. T - 1 minute against [H - 60, H).
 LABEL_SHIFT = 1
 ALIGNED_SHIFT = -1
+MINUTE = 60_000_000
+# Accounts with more trades are spread over so many parts.
+LARGE_ACCOUNT, ACCOUNT_PARTS = 50_000, 4
 
 
 # ------------------------------------------------------------ positions
@@ -169,18 +172,25 @@ def minute_snapshots(segments: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ frames
 
 
+def large_accounts(trades: DataFrame, rows: int = LARGE_ACCOUNT) -> DataFrame:
+    """Accounts with more than ``rows`` trades, whose frames are shared out among tasks."""
+    return trades.groupBy("account_id").count().where(F.col("count") > rows).select("account_id")
+
+
 def report_frames(
     segments: DataFrame,
     shift_minutes: int = LABEL_SHIFT,
     window_minutes: int = REPORT_MINUTES,
+    large: DataFrame | None = None,
 ) -> DataFrame:
-    """Frames of each account per report window.
+    """Frames of each account per report window, kept with the positions.
 
     Segments move to report time (snapshot minute + ``shift_minutes``) and are
-    cut at window borders. An account's positions are spread over several
-    parts with the same frames, so no task holds a whole account and window.
-    Columns: account_id, window_end, part, instrument_id, value, frame_start,
-    frame_minutes.
+    cut at window borders. The positions of the accounts in ``large`` (of all,
+    if it is missing) are spread over several parts with the same frames, so no
+    task holds a whole large account and window. Columns: account_id,
+    window_end, part, instrument_id, value, first_minute and last_minute (of
+    the window), window_minutes, borders.
     """
     shift = interval_minutes(shift_minutes)
     moved = segments.select(
@@ -190,34 +200,54 @@ def report_frames(
         (F.col("first_minute") + shift).alias("first_minute"),
         (F.col("last_minute") + shift).alias("last_minute"),
     )
+    parts = F.lit(ACCOUNT_PARTS)
+    if large is not None:
+        moved = moved.join(F.broadcast(large.withColumn("large", F.lit(True))), on="account_id", how="left")
+        parts = F.when(F.col("large"), parts).otherwise(1)
     pieces = window_pieces(moved, "first_minute", "last_minute", window_minutes)
-    return frames(pieces, ["account_id", "window_end"], "first_minute", "last_minute", "instrument_id", window_minutes)
+    framed = frames(
+        pieces, ["account_id", "window_end"], "first_minute", "last_minute", "instrument_id", window_minutes, parts=parts
+    )
+    return framed.drop("large").withColumn("window_minutes", F.lit(window_minutes))
 
 
-def top_frames(frame_rows: DataFrame, n: int = TOP_N) -> DataFrame:
+def top_frames(framed: DataFrame, n: int = TOP_N) -> DataFrame:
     """Each frame with its market value, priced count and ``n`` largest values in the array ``top``.
 
-    Each part of an account first picks its own ``n`` largest and sums its
-    values where it lies; only those rows meet to be ranked over the account.
+    The positions of an account's part are sorted by value once for the whole
+    window, and each frame picks from that list those that it has. Only these
+    rows meet those of other parts to be ranked over the account.
     """
     frame = ["account_id", "window_end", "frame_start", "frame_minutes"]
     # Ascending order puts the largest value first, missing values last and equal values by instrument.
-    entry = F.struct(F.col("value").isNull().alias("unpriced"), (-F.col("value")).alias("order"), "instrument_id", "value")
-    first = lambda entries: F.slice(F.sort_array(entries), 1, n)
-    offered = frame_rows.groupBy(*frame, "part").agg(
-        F.sum("value").alias("part_value"), F.count("value").alias("part_priced"), first(F.collect_list(entry)).alias("top")
+    entry = {"unpriced": F.col("value").isNull(), "order": -F.col("value"), "instrument_id": F.col("instrument_id"), "value": F.col("value")}
+    piece = F.struct(*[c.alias(name) for name, c in entry.items()], "first_minute", "last_minute")
+    held = framed.groupBy("account_id", "window_end", "part", "borders", "window_minutes").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    active = F.filter("pieces", lambda p: (p["first_minute"] <= F.col("__f")) & (p["last_minute"] >= F.col("__f")))
+    offered = _frame_rows(held, F.lit(0), F.col("window_minutes") - 1).select(*frame, active.alias("active")).select(
+        *frame,
+        F.aggregate("active", F.lit(0.0), lambda total, p: total + F.coalesce(p["value"], F.lit(0.0))).alias("part_value"),
+        F.size(F.filter("active", lambda p: ~p["unpriced"])).cast("long").alias("part_priced"),
+        F.transform(F.slice("active", 1, n), lambda p: F.struct(*[p[name].alias(name) for name in entry])).alias("top"),
     )
     return offered.groupBy(*frame).agg(
-        F.sum("part_value").alias("market_value"),
+        F.sum(F.when(F.col("part_priced") > 0, F.col("part_value"))).alias("market_value"),
         F.sum("part_priced").alias("priced_positions"),
-        first(F.flatten(F.collect_list("top"))).alias("top"),
-    )
+        F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, n).alias("top"),
+    ).where(F.size("top") > 0)
 
 
-def ranked_frames(frame_rows: DataFrame, n: int = TOP_N) -> DataFrame:
+def _frame_rows(framed: DataFrame, first: Column | str = "first_minute", last: Column | str = "last_minute") -> DataFrame:
+    start = F.unix_micros("window_end") - F.col("window_minutes").cast("long") * MINUTE
+    return frame_rows(framed, first, last, start)
+
+
+def ranked_frames(framed: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` largest values of each frame: :func:`top_frames` with a row per frame and rank."""
     frame = ["account_id", "window_end", "frame_start", "frame_minutes", "market_value", "priced_positions"]
-    return top_frames(frame_rows, n).select(*frame, F.posexplode("top").alias("place", "entry")).select(
+    return top_frames(framed, n).select(*frame, F.posexplode("top").alias("place", "entry")).select(
         *frame, (F.col("place") + 1).alias("rank"), "entry.instrument_id", "entry.value"
     )
 
@@ -375,8 +405,13 @@ def _segments(spark: SparkSession, data_dir: str, session_date: str = SESSION_DA
     return snapshot_segments(_valuations(spark, data_dir, session_date))
 
 
-def _ranked(spark, data_dir, session_date=SESSION_DATE, n=TOP_N, shift=LABEL_SHIFT, window=REPORT_MINUTES):
-    return ranked_frames(report_frames(_segments(spark, data_dir, session_date), shift, window), n)
+def _framed(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE, shift: int = LABEL_SHIFT) -> DataFrame:
+    large = large_accounts(tables.trades(spark, data_dir))
+    return report_frames(_segments(spark, data_dir, session_date), shift, large=large)
+
+
+def _ranked(spark, data_dir, session_date=SESSION_DATE, n=TOP_N, shift=LABEL_SHIFT):
+    return ranked_frames(_framed(spark, data_dir, session_date, shift), n)
 
 
 def position_movements_job(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:
@@ -402,7 +437,7 @@ def minute_snapshots_job(spark: SparkSession, data_dir: str, session_date: str =
 
 
 def minute_market_value_job(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:
-    return minute_market_value(report_frames(_segments(spark, data_dir, session_date)))
+    return minute_market_value(_frame_rows(_framed(spark, data_dir, session_date)))
 
 
 def minute_top_positions_job(
@@ -448,7 +483,7 @@ def hourly_concentration_job(
 def hourly_average_market_value_job(
     spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE
 ) -> DataFrame:
-    return hourly_average_market_value(report_frames(_segments(spark, data_dir, session_date)))
+    return hourly_average_market_value(_frame_rows(_framed(spark, data_dir, session_date)))
 
 
 def sliding_hourly_market_value_job(
@@ -466,7 +501,7 @@ def interval_join_job(
     joined as frames; ranks and minutes are written out behind the join.
     """
     output = input_dir(spark, "reports/interval_join", data_dir, session_date, n)
-    top_frames(report_frames(_segments(spark, data_dir, session_date)), n).write.mode("overwrite").parquet(f"{output}/frames")
+    top_frames(_framed(spark, data_dir, session_date), n).write.mode("overwrite").parquet(f"{output}/frames")
     written = spark.read.parquet(f"{output}/frames")
     value = written.select(
         "account_id", F.col("frame_start").alias("mv_minute_ts"), F.col("frame_minutes").alias("mv_minutes"), "market_value"

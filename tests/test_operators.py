@@ -152,3 +152,18 @@ def test_frames_collect_no_lists_of_minutes(spark):
     segs = spark.createDataFrame([], "account_id int, instrument_id string, first_minute timestamp, last_minute timestamp, value double")
     plan = intraday.report_frames(segs)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" in plan and "collect_" not in plan and "lambda" not in plan
+
+
+def test_only_large_accounts_are_shared_out(spark):
+    """Each border of every account was copied to all parts, though few accounts need more than one task."""
+    # Made-up positions that open one minute after another and close within the hour.
+    rows = [(a, f"I{i}", ts(10, i), ts(10, 40 + i % 7), None if i == 3 else float(i % 5)) for a in (1, 2) for i in range(12)]
+    segs = spark.createDataFrame(
+        rows, "account_id int, instrument_id string, first_minute timestamp, last_minute timestamp, value double"
+    )
+    trades = spark.createDataFrame([(1,), (2,), (2,), (None,), (None,)], "account_id int")
+    framed = intraday.report_frames(segs, large=intraday.large_accounts(trades, rows=1))
+    parts = {a: {r.part for r in framed.where(F.col("account_id") == a).collect()} for a in (1, 2)}
+    assert parts[1] == {0} and len(parts[2]) > 1
+    top = lambda f: sorted(map(str, intraday.ranked_frames(f, 4).collect()))
+    assert top(framed) == top(intraday.report_frames(segs))
